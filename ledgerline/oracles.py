@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some queries return, used as independent checks.
+
+Each statement reads the landed tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
