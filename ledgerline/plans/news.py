@@ -65,9 +65,11 @@ def new_cards(pages: DataFrame, domain: str, tags=NEWS_TAGS, cap: int = CARDS_PE
 
 
 def ingest_news(pages: DataFrame, store: DataFrame, as_of: datetime, domain: str = DEFAULT_NEWS_DOMAIN,
-                tags=NEWS_TAGS, cap: int = CARDS_PER_CRAWL_CAP) -> DataFrame:
-    """One row per new article URL with its stored fields."""
-    mark = news_high_water_mark(store, as_of).scalar()
+                tags=NEWS_TAGS, cap: int = CARDS_PER_CRAWL_CAP, mark=None) -> DataFrame:
+    """One row per new article URL with its stored fields.  ``mark`` defaults
+    to the store's high-water mark; a stream passes the mark it started with."""
+    if mark is None:
+        mark = news_high_water_mark(store, as_of).scalar()
     cards = filter_news_since_mark(filter_cards_with_url(new_cards(pages, domain, tags, cap)), mark)
     chosen = skip_known_articles(cards, store, tags)
     return assign_news_id(add_news_provenance(chosen, domain)).select(*ARTICLE_FIELDS)

@@ -1,0 +1,78 @@
+"""Durable, bucketed state tables for streaming jobs.
+
+A state table is split into buckets by a hash of its key (``symbol``).  Each
+micro-batch rewrites only the buckets its rows touch, into a folder named
+after the batch id, and then commits a small JSON manifest (bucket -> batch
+folder, plus the last committed batch id) by renaming it into place.  A
+batch replayed after a failure finds its id already committed, or rewrites
+the same folders, so the state moves exactly once per batch.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerline.sinks.tables import _fs, _replace_file
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+class BucketedState:
+    """Tables ``names`` under ``root``, all bucketed the same way."""
+
+    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...], buckets: int):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.names = names
+        self.buckets = buckets
+        self.manifest_path = f"{self.root}/_STATE.json"
+
+    def manifest(self) -> dict:
+        fs, p, jvm = _fs(self.spark, self.manifest_path)
+        if not fs.exists(p):
+            return {"batch": -1, "buckets": {}}
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(lines))
+
+    def folder(self, name: str, batch: int) -> str:
+        return f"{self.root}/{name}/batch={batch}"
+
+    def read(self, name: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        """Committed rows of a table, optionally only some buckets."""
+        manifest = self.manifest()
+        paths = [
+            f"{self.folder(name, batch)}/bucket={bucket}"
+            for bucket, batch in sorted(manifest["buckets"].items(), key=lambda kv: int(kv[0]))
+            if buckets is None or int(bucket) in buckets
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, name: str, batch: int, rows: DataFrame) -> None:
+        """Write a batch's rewritten buckets of one table (``rows`` has a
+        ``bucket`` column); not visible until :meth:`commit`."""
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(self.folder(name, batch))
+
+    def commit(self, batch: int, buckets: list[int]) -> None:
+        manifest = self.manifest()
+        for bucket in buckets:
+            manifest["buckets"][str(bucket)] = batch
+        manifest["batch"] = batch
+        _replace_file(self.spark, self.manifest_path, json.dumps(manifest, sort_keys=True))
