@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ledgerline.sources.bars import CLEAN_DAILY_BARS_SQL as _BARS
+
 
 @dataclass(frozen=True)
 class IndicatorParams:
@@ -265,3 +267,167 @@ def compute_indicators(bars: DataFrame, params: IndicatorParams = DEFAULT_PARAMS
     return rename_features(add_indicators(bars.select(*cols), ALL_INDICATORS, "symbol", params)).select(
         "ticker", "date", *BAR_COLUMNS, *FEATURE_COLUMNS
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of each indicator over the daily bars of the landed
+# ``price_bars`` table: symbol, date and the indicator under its stored name.
+# The recursive smoothers are written as recursive CTEs over the row number.
+
+_NUMBERED = f"""
+SELECT symbol, date, high, low, close, volume,
+       row_number() OVER (PARTITION BY symbol ORDER BY date) AS t,
+       lag(close) OVER (PARTITION BY symbol ORDER BY date) AS prev_close,
+       (high + low + close) / 3 AS tp,
+       lag((high + low + close) / 3) OVER (PARTITION BY symbol ORDER BY date) AS prev_tp,
+       lag(close, 12) OVER (PARTITION BY symbol ORDER BY date) AS close_back,
+       (high + low) / 2 AS mid
+FROM ({_BARS}) bars
+"""
+
+
+def _rows(n: int) -> str:
+    return f"(PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+ON_BALANCE_VOLUME_SQL = f"""
+SELECT symbol, date,
+       sum(CASE WHEN close < prev_close THEN -volume ELSE volume END)
+         OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS volume_on_balance
+FROM ({_NUMBERED}) n
+"""
+
+VOLUME_WEIGHTED_PRICE_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 14 AND sum(volume) OVER {_rows(14)} <> 0
+            THEN sum(tp * volume) OVER {_rows(14)} / sum(volume) OVER {_rows(14)} END
+         AS volume_weighted_avg_price
+FROM ({_NUMBERED}) n
+"""
+
+MONEY_FLOW_INDEX_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 14 AND p + m <> 0 THEN 100 * p / (p + m) END AS volume_money_flow_index
+FROM (
+  SELECT symbol, date, t,
+         sum(CASE WHEN tp > prev_tp THEN tp * volume ELSE 0 END) OVER {_rows(14)} AS p,
+         sum(CASE WHEN tp < prev_tp THEN tp * volume ELSE 0 END) OVER {_rows(14)} AS m
+  FROM ({_NUMBERED}) n
+) flows
+"""
+
+BOLLINGER_WIDTH_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 20 AND avg(close) OVER {_rows(20)} <> 0
+            THEN 100 * 4 * stddev_pop(close) OVER {_rows(20)} / avg(close) OVER {_rows(20)} END
+         AS volatility_bollinger_bands_width
+FROM ({_NUMBERED}) n
+"""
+
+STOCHASTIC_OSCILLATOR_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 14 AND max(high) OVER {_rows(14)} <> min(low) OVER {_rows(14)}
+            THEN 100 * (close - min(low) OVER {_rows(14)})
+                 / (max(high) OVER {_rows(14)} - min(low) OVER {_rows(14)}) END
+         AS momentum_stochastic_oscillator
+FROM ({_NUMBERED}) n
+"""
+
+RATE_OF_CHANGE_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 13 AND close_back <> 0 THEN 100 * (close / close_back - 1) END AS momentum_rate_of_change
+FROM ({_NUMBERED}) n
+"""
+
+AWESOME_OSCILLATOR_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 34 THEN avg(mid) OVER {_rows(5)} - avg(mid) OVER {_rows(34)} END
+         AS momentum_awesome_oscillator
+FROM ({_NUMBERED}) n
+"""
+
+DAILY_RETURN_SQL = f"""
+SELECT symbol, date,
+       CASE WHEN t >= 2 AND prev_close <> 0 THEN 100 * (close / prev_close - 1) END AS daily_return
+FROM ({_NUMBERED}) n
+"""
+
+
+def _ema_sql(alpha: str, first: int, column: str) -> str:
+    return f"""
+WITH RECURSIVE n AS ({_NUMBERED}),
+e(symbol, t, date, v) AS (
+  SELECT symbol, t, date, close FROM n WHERE t = 1
+  UNION ALL
+  SELECT n.symbol, n.t, n.date, e.v + {alpha} * (n.close - e.v)
+  FROM e JOIN n ON n.symbol = e.symbol AND n.t = e.t + 1
+)
+SELECT symbol, date, CASE WHEN t >= {first} THEN v END AS {column} FROM e
+"""
+
+
+EMA_FAST_SQL = _ema_sql("(2.0 / 13)", 12, "trend_ema_fast")
+EMA_SLOW_SQL = _ema_sql("(2.0 / 27)", 26, "trend_ema_slow")
+
+MACD_SQL = f"""
+WITH RECURSIVE n AS ({_NUMBERED}),
+e(symbol, t, date, fast, slow) AS (
+  SELECT symbol, t, date, close, close FROM n WHERE t = 1
+  UNION ALL
+  SELECT n.symbol, n.t, n.date, e.fast + (2.0 / 13) * (n.close - e.fast), e.slow + (2.0 / 27) * (n.close - e.slow)
+  FROM e JOIN n ON n.symbol = e.symbol AND n.t = e.t + 1
+)
+SELECT symbol, date, CASE WHEN t >= 26 THEN fast - slow END AS trend_macd FROM e
+"""
+
+MACD_SIGNAL_SQL = f"""
+WITH RECURSIVE n AS ({_NUMBERED}),
+e(symbol, t, date, fast, slow, sig) AS (
+  SELECT symbol, t, date, close, close, CAST(NULL AS DOUBLE) FROM n WHERE t = 1
+  UNION ALL
+  SELECT n.symbol, n.t, n.date,
+         e.fast + (2.0 / 13) * (n.close - e.fast),
+         e.slow + (2.0 / 27) * (n.close - e.slow),
+         CASE WHEN n.t < 26 THEN NULL
+              WHEN n.t = 26 THEN (e.fast + (2.0 / 13) * (n.close - e.fast)) - (e.slow + (2.0 / 27) * (n.close - e.slow))
+              ELSE e.sig + 0.2 * (((e.fast + (2.0 / 13) * (n.close - e.fast))
+                                  - (e.slow + (2.0 / 27) * (n.close - e.slow))) - e.sig) END
+  FROM e JOIN n ON n.symbol = e.symbol AND n.t = e.t + 1
+)
+SELECT symbol, date, CASE WHEN t >= 34 THEN sig END AS trend_macd_signal FROM e
+"""
+
+RELATIVE_STRENGTH_INDEX_SQL = f"""
+WITH RECURSIVE n AS ({_NUMBERED}),
+e(symbol, t, date, g, d) AS (
+  SELECT symbol, t, date, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE) FROM n WHERE t = 1
+  UNION ALL
+  SELECT n.symbol, n.t, n.date,
+         e.g + (greatest(n.close - n.prev_close, 0) - e.g) / 14,
+         e.d + (greatest(n.prev_close - n.close, 0) - e.d) / 14
+  FROM e JOIN n ON n.symbol = e.symbol AND n.t = e.t + 1
+)
+SELECT symbol, date,
+       CASE WHEN t < 14 THEN NULL WHEN d = 0 THEN 100 ELSE 100 * g / (g + d) END AS relative_strength_index
+FROM e
+"""
+
+AVERAGE_TRUE_RANGE_SQL = f"""
+WITH RECURSIVE n AS (
+  SELECT *, CASE WHEN t = 1 THEN high - low
+                 ELSE greatest(high - low, abs(high - prev_close), abs(low - prev_close)) END AS tr
+  FROM ({_NUMBERED}) b
+),
+seed AS (
+  SELECT symbol, avg(tr) AS a FROM n WHERE t <= 10 GROUP BY symbol HAVING count(*) = 10
+),
+e(symbol, t, date, a) AS (
+  SELECT n.symbol, n.t, n.date, seed.a FROM n JOIN seed ON seed.symbol = n.symbol WHERE n.t = 10
+  UNION ALL
+  SELECT n.symbol, n.t, n.date, e.a + (n.tr - e.a) / 10
+  FROM e JOIN n ON n.symbol = e.symbol AND n.t = e.t + 1
+)
+SELECT n.symbol, n.date, e.a AS volatility_avg_true_range
+FROM n LEFT JOIN e ON e.symbol = n.symbol AND e.t = n.t
+"""

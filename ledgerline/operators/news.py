@@ -155,3 +155,11 @@ def encode_messages(articles: DataFrame) -> DataFrame:
     """Message of each article: key = id bytes, value = JSON of id and URL."""
     key, value = encode_news_message(F.col("news_id"), F.col("news_url"))
     return articles.select("news_id", key.alias("key"), value.alias("value"))
+
+
+# Reference SQL (DuckDB) over the landed ``news_store`` table, evaluated at
+# the dataset's evaluation time 2024-01-30 12:00:00 UTC.
+HIGH_WATER_MARK_SQL = """
+SELECT coalesce(max(news_collection_time), TIMESTAMPTZ '2024-01-30 12:00:00+00' - INTERVAL 730 DAY) AS mark
+FROM news_store
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import MAX_MISSING_DAYS, MIN_HISTORY_BARS, RECENT_WINDOW_DAYS, SNAPSHOT_BARS
+from ledgerline.sources.bars import CLEAN_DAILY_BARS_SQL
 from ledgerline.functions.dates import calendar_spine, date_literal, day_start, freshness_cutoff, timestamp_literal
 
 
@@ -125,3 +126,30 @@ def snapshot_is_fresh(snapshot: DataFrame, as_of: datetime) -> DataFrame:
         cutoff.alias("cutoff"),
         F.coalesce(day_start(F.col("latest_date")) >= cutoff, F.lit(False)).alias("is_fresh"),
     )
+
+
+# Reference SQL (DuckDB) at the dataset's evaluation day, 2024-01-30.
+
+BARS_PER_SYMBOL_SQL = f"""
+SELECT symbol, count(date) AS n FROM ({CLEAN_DAILY_BARS_SQL}) bars
+WHERE date <= DATE '2024-01-30' GROUP BY symbol
+"""
+
+MISSING_DAY_COUNTS_SQL = f"""
+SELECT symbol,
+       29 - count(CASE WHEN date BETWEEN DATE '2024-01-02' AND DATE '2024-01-30' THEN 1 END) AS missing
+FROM ({CLEAN_DAILY_BARS_SQL}) bars GROUP BY symbol
+"""
+
+MISSING_CALENDAR_DAYS_SQL = f"""
+WITH bars AS ({CLEAN_DAILY_BARS_SQL}),
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-02', DATE '2024-01-30', INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT s.symbol, d.date
+FROM (SELECT DISTINCT symbol FROM bars) s CROSS JOIN days d
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = s.symbol AND b.date = d.date)
+"""
+
+BAR_SEQUENCE_SQL = f"""
+SELECT symbol, date, CAST(row_number() OVER (PARTITION BY symbol ORDER BY date) AS INTEGER) AS seq
+FROM ({CLEAN_DAILY_BARS_SQL}) bars
+"""

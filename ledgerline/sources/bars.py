@@ -81,3 +81,40 @@ def scan_price_history(bars: DataFrame, as_of: datetime, period: str = "max") ->
     else:
         raise ValueError(f"unknown period {period!r}")
     return within.where(F.col("date") >= start)
+
+
+# Reference SQL (DuckDB, over the landed ``price_bars`` table) for the daily
+# bars; the other bar-level references build on it.  NaN is recognised by
+# its text form, which holds for every NaN value a Parquet file may carry.
+CLEAN_DAILY_BARS_SQL = """
+SELECT symbol, day AS date, open, high, low, close, adjclose, volume
+FROM (
+  SELECT symbol,
+         CAST(timezone('UTC', date) AS DATE) AS day,
+         open, high, low, close,
+         CASE WHEN lower(CAST(adjclose AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE adjclose END AS adjclose,
+         volume,
+         row_number() OVER (
+           PARTITION BY symbol, CAST(timezone('UTC', date) AS DATE)
+           ORDER BY fetched_at DESC, fetch_id DESC, date DESC) AS rn
+  FROM price_bars
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+    AND close IS NOT NULL AND volume IS NOT NULL
+    AND lower(CAST(open AS VARCHAR)) NOT IN ('nan', '-nan')
+    AND lower(CAST(high AS VARCHAR)) NOT IN ('nan', '-nan')
+    AND lower(CAST(low AS VARCHAR)) NOT IN ('nan', '-nan')
+    AND lower(CAST(close AS VARCHAR)) NOT IN ('nan', '-nan')
+    AND lower(CAST(volume AS VARCHAR)) NOT IN ('nan', '-nan')
+) ranked
+WHERE rn = 1
+"""
+
+NORMALIZE_BAR_DATE_SQL = """
+SELECT fetch_id, symbol, date, CAST(timezone('UTC', date) AS DATE) AS day FROM price_bars
+"""
+
+# Bars of the month up to the dataset's evaluation day, 2024-01-30.
+PRICE_HISTORY_MONTH_SQL = f"""
+SELECT * FROM ({CLEAN_DAILY_BARS_SQL}) bars
+WHERE date BETWEEN DATE '2023-12-30' AND DATE '2024-01-30'
+"""

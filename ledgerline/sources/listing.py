@@ -23,3 +23,11 @@ def scan_listing_pages(pages: DataFrame, tags=NEWS_TAGS) -> DataFrame:
     """Captures of the crawled tags, each page id once (a capture landed
     twice is an exact copy).  NULL html is kept."""
     return pages_of_tags(pages, tags).dropDuplicates(["page_id"])
+
+
+# Reference SQL (DuckDB): captures of the six crawled tags, once per page id.
+CRAWLED_CAPTURES_SQL = """
+SELECT DISTINCT ON (page_id) page_id, crawl_id, tag, scroll, fetched_at, html
+FROM listing_pages
+WHERE tag IN ('markets', 'technology', 'business', 'regulation', 'investments', 'nft')
+"""

@@ -64,3 +64,12 @@ def scan_snapshot_csv(spark: SparkSession, path) -> DataFrame:
     """The rolling bar snapshot read back from CSV with the bar schema; empty
     fields read as NULL."""
     return spark.read.schema(schemas.DAILY_BARS).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+# Reference SQL (DuckDB) of the stored news documents.
+NEWS_STORE_SQL = """
+SELECT _id, news_url, news_id, news_source, page_path, news_collection_time, title,
+       CAST(timezone('UTC', publish_time) AS DATE) AS publish_time,
+       author_url, author_name, source_article_description, reach
+FROM news_store
+"""
