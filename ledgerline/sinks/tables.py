@@ -18,6 +18,20 @@ from pyspark.sql.types import StructType
 
 MANIFEST = "_MANIFEST"
 
+# Text formats keep full precision: microsecond timestamps with their offset.
+TEXT_FORMAT_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
+def _options(fmt: str) -> dict:
+    if fmt == "csv":
+        return {"header": "true", **TEXT_FORMAT_OPTIONS}
+    if fmt == "json":
+        return dict(TEXT_FORMAT_OPTIONS)
+    return {}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -76,11 +90,9 @@ def read_table(spark: SparkSession, table: str, schema: StructType | None = None
         if schema is None:
             raise FileNotFoundError(table)
         return spark.createDataFrame([], schema)
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**_options(fmt))
     if schema is not None:
         reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
     return reader.load(parts)
 
 
@@ -88,15 +100,9 @@ def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     """Replace a table's whole content with ``df``; returns the rows written."""
     spark = df.sparkSession
     name, path = _new_part(table)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
+    df.write.mode("errorifexists").format(fmt).options(**_options(fmt)).save(path)
     _replace_file(spark, f"{table.rstrip('/')}/{MANIFEST}", name + "\n")
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path).count()
+    return spark.read.format(fmt).options(**_options(fmt)).load(path).count()
 
 
 def append_new_keys(df: DataFrame, table: str, keys: list[str], fmt: str = "parquet") -> int:
@@ -110,11 +116,11 @@ def append_new_keys(df: DataFrame, table: str, keys: list[str], fmt: str = "parq
     parts = table_parts(spark, table) or []
     fresh = df.dropDuplicates(keys)
     if parts:
-        stored = spark.read.format(fmt).load(parts)
+        stored = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(parts)
         fresh = fresh.join(stored.select(*keys), keys, "left_anti")
     name, path = _new_part(table)
-    fresh.write.mode("errorifexists").format(fmt).save(path)
-    added = spark.read.format(fmt).load(path).count()
+    fresh.write.mode("errorifexists").format(fmt).options(**_options(fmt)).save(path)
+    added = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(path).count()
     names = [p.rsplit("/", 1)[1] for p in parts] + [name]
     _replace_file(spark, f"{table.rstrip('/')}/{MANIFEST}", "\n".join(names) + "\n")
     return added
