@@ -42,7 +42,9 @@ def skip_seen_cards(pages: DataFrame, cards: DataFrame) -> DataFrame:
     Within a crawl the captures are ordered by scroll; a capture keeps its
     cards at or after the card count of the previous capture (0 for the
     first one, and 0 after an error page).  Only the per-capture counts are
-    windowed, so no crawl's cards are gathered in one task.
+    windowed, so no crawl's cards are gathered in one task.  ``cards`` is
+    read twice (counts and join): pass it persisted or checkpointed so pages
+    are parsed once.
     """
     counts = page_card_counts(pages, cards)
     w = Window.partitionBy("crawl_id").orderBy("scroll", "page_id")

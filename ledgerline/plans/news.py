@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.config import CARDS_PER_CRAWL_CAP, DEFAULT_AS_OF, DEFAULT_NEWS_DOMAIN, NEWS_TAGS
 from ledgerline.operators.cards import explode_article_cards, extract_article_fields
 from ledgerline.operators.news import (
@@ -38,6 +40,7 @@ from ledgerline.operators.news import (
 )
 from ledgerline.plans.landing import Landing
 from ledgerline.sinks.news import publish_news_messages, write_news_documents
+from ledgerline.sinks.tables import read_table, table_parts
 from ledgerline.sources.listing import pages_of_tags, scan_listing_pages
 from ledgerline.sources.store import scan_news_store
 
@@ -54,23 +57,36 @@ def limit_page_batches(spark: SparkSession, max_bytes: int = PAGE_BATCH_BYTES) -
         spark.conf.set(key, str(max_bytes))
 
 
+def parsed_cards(captures: DataFrame, with_markup: bool = False, reliable: bool = False) -> DataFrame:
+    """Cards of the captures, parsed once and kept: the card rows feed both
+    the per-capture counts and the cards themselves.  ``reliable=True``
+    writes them to the checkpoint folder (lineage cut, survives lost
+    executors); otherwise they are persisted in memory and on disk."""
+    cards = explode_article_cards(captures, with_markup=with_markup)
+    if reliable:
+        return cards.checkpoint()
+    return cards.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def new_cards(pages: DataFrame, domain: str, tags=NEWS_TAGS, cap: int = CARDS_PER_CRAWL_CAP,
-              with_markup: bool = False) -> DataFrame:
+              with_markup: bool = False, reliable: bool = False) -> DataFrame:
     """Cards of the tags' captures not seen in an earlier capture, capped per
     crawl, with their fields extracted."""
     captures = pages_of_tags(pages, tags)
-    cards = explode_article_cards(captures, with_markup=with_markup)
+    cards = parsed_cards(captures, with_markup, reliable)
     fresh = cap_cards_per_tag(skip_seen_cards(captures, cards), cap)
     return extract_article_fields(fresh, domain)
 
 
 def ingest_news(pages: DataFrame, store: DataFrame, as_of: datetime, domain: str = DEFAULT_NEWS_DOMAIN,
-                tags=NEWS_TAGS, cap: int = CARDS_PER_CRAWL_CAP, mark=None) -> DataFrame:
+                tags=NEWS_TAGS, cap: int = CARDS_PER_CRAWL_CAP, mark=None, reliable: bool = False) -> DataFrame:
     """One row per new article URL with its stored fields.  ``mark`` defaults
     to the store's high-water mark; a stream passes the mark it started with."""
     if mark is None:
         mark = news_high_water_mark(store, as_of).scalar()
-    cards = filter_news_since_mark(filter_cards_with_url(new_cards(pages, domain, tags, cap)), mark)
+    cards = filter_news_since_mark(
+        filter_cards_with_url(new_cards(pages, domain, tags, cap, reliable=reliable)), mark
+    )
     chosen = skip_known_articles(cards, store, tags)
     return assign_news_id(add_news_provenance(chosen, domain)).select(*ARTICLE_FIELDS)
 
@@ -79,6 +95,9 @@ def ingest_news_job(spark: SparkSession, landing_root: str, store: str, topic: s
                     domain: str = DEFAULT_NEWS_DOMAIN, store_format: str = "json") -> dict:
     """Store new articles and publish their messages; returns the counts.
 
+    The known articles are the landed store export plus every document an
+    earlier run appended to ``store``.
+
     The new rows are written once to the checkpoint folder first, so both
     sinks see the same articles.  Messages are published before documents are
     stored: a retry may repeat a message with the same key, never lose one,
@@ -86,28 +105,25 @@ def ingest_news_job(spark: SparkSession, landing_root: str, store: str, topic: s
     """
     limit_page_batches(spark)
     landing = Landing(spark, landing_root)
-    from ledgerline.sinks.tables import read_table, table_parts
-    from ledgerline import schemas
-
-    if table_parts(spark, store) is None:
-        stored = landing.news_store()
-    else:
-        stored = scan_news_store_table(spark, store)
-    pages = landing.listing_pages()
-    articles = ingest_news(pages, stored, as_of, domain).checkpoint()
+    stored = landing.news_store()
+    if table_parts(spark, store) is not None:
+        stored = stored.unionByName(scan_news_store_table(spark, store).select(*stored.columns))
+    captures = pages_of_tags(landing.listing_pages())
+    cards = parsed_cards(captures, reliable=True)
+    fresh = cap_cards_per_tag(skip_seen_cards(captures, cards))
+    mark = news_high_water_mark(stored, as_of).scalar()
+    found = filter_news_since_mark(filter_cards_with_url(extract_article_fields(fresh, domain)), mark)
+    articles = assign_news_id(add_news_provenance(skip_known_articles(found, stored), domain))
+    articles = articles.select(*ARTICLE_FIELDS).checkpoint()
     published = publish_news_messages(articles, topic)
     added = write_news_documents(articles, store, fmt=store_format)
-    per_tag = {r["tag"]: r["cards"] for r in count_cards_per_tag(
-        cap_cards_per_tag(skip_seen_cards(pages_of_tags(pages), explode_article_cards(
-            pages_of_tags(pages), with_markup=False).dropDuplicates(["page_id", "position"])))).collect()}
+    handled = fresh.dropDuplicates(["page_id", "position"])
+    per_tag = {r["tag"]: r["cards"] for r in count_cards_per_tag(handled).collect()}
     return {"published": published, "stored": added, "cards_per_tag": per_tag}
 
 
 def scan_news_store_table(spark: SparkSession, store: str) -> DataFrame:
     """Documents of a store written by :func:`write_news_documents`."""
-    from ledgerline.sinks.tables import read_table
-    from ledgerline import schemas
-
     return read_table(spark, store, schemas.STORED_ARTICLE, fmt="json")
 
 
@@ -173,7 +189,7 @@ def run_last_card_date(spark: SparkSession, root: str) -> DataFrame:
 def _seen_skipped(spark: SparkSession, root: str) -> DataFrame:
     limit_page_batches(spark)
     pages = scan_listing_pages(Landing(spark, root).listing_pages())
-    return skip_seen_cards(pages, explode_article_cards(pages, with_markup=False))
+    return skip_seen_cards(pages, parsed_cards(pages))
 
 
 def run_skip_seen_cards(spark: SparkSession, root: str) -> DataFrame:

@@ -129,3 +129,11 @@ def test_news_stream_matches_batch(spark, small_dir):
                                    file_glob="listing_pages.parquet")
     query.awaitTermination()
     assert rows(job.added(spark)) == rows(news.run_ingest_news(spark, small_dir))
+
+
+def test_news_job_rerun_stores_nothing(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="news-job-", dir=spark.conf.get("spark.checkpoint.dir"))
+    first = news.ingest_news_job(spark, small_dir, f"{work}/store", f"{work}/topic", DEFAULT_AS_OF)
+    second = news.ingest_news_job(spark, small_dir, f"{work}/store", f"{work}/topic", DEFAULT_AS_OF)
+    assert first["stored"] == first["published"] == news.run_ingest_news(spark, small_dir).count()
+    assert second["stored"] == 0 and second["published"] == 0
