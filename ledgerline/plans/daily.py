@@ -17,7 +17,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.config import SNAPSHOT_BARS
 from ledgerline.operators.indicators import DEFAULT_PARAMS, IndicatorParams, compute_indicators

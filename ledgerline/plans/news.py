@@ -42,7 +42,6 @@ from ledgerline.plans.landing import Landing
 from ledgerline.sinks.news import publish_news_messages, write_news_documents
 from ledgerline.sinks.tables import read_table, table_parts
 from ledgerline.sources.listing import pages_of_tags, scan_listing_pages
-from ledgerline.sources.store import scan_news_store
 
 # Upper bound on the bytes of pages handed to one Python batch.
 PAGE_BATCH_BYTES = 64 * 1024 * 1024

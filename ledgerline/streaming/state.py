@@ -11,7 +11,6 @@ the same folders, so the state moves exactly once per batch.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
