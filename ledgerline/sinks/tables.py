@@ -1,10 +1,10 @@
 """Table writers with safe replacement and key-checked appends.
 
-A stored table is a folder of immutable parts plus a manifest,
-``<table>/_MANIFEST``, listing the parts readers use.  A write adds a new part
-beside the others and then replaces the manifest in one rename, so a failed
-or interrupted write leaves the previous content readable and readers never
-see a half-written table.  Overwriting points the manifest at the new part
+A stored table is a folder of immutable parts plus numbered commit files in
+``<table>/_MANIFEST``; the newest commit lists the parts readers use.  A write
+adds a new part beside the others and then publishes the next commit with one
+rename, so a failed or interrupted write leaves the previous content readable,
+readers never see a half-written table, and nothing is deleted.  Overwriting points the manifest at the new part
 only; appending adds the new part to the list, so no stored row is copied.
 """
 
@@ -57,23 +57,48 @@ def _read_lines(spark: SparkSession, path: str) -> list[str] | None:
         stream.close()
 
 
-def _replace_file(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small file by writing a sibling and renaming it over."""
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def _latest_commit(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Highest-numbered commit file in ``folder``, as (number, path)."""
+    fs, p, _ = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.endswith(".commit") and name[:-7].isdigit():
+            n = int(name[:-7])
+            if best is None or n > best[0]:
+                best = (n, status.getPath().toString())
+    return best
+
+
+def read_commit(spark: SparkSession, folder: str) -> list[str] | None:
+    """Lines of the newest commit in ``folder``, or None before the first."""
+    latest = _latest_commit(spark, folder)
+    return None if latest is None else _read_lines(spark, latest[1])
+
+
+def add_commit(spark: SparkSession, folder: str, text: str) -> None:
+    """Publish a new commit: write a uniquely named file, then rename it to
+    the next commit number.  Nothing is overwritten or deleted; a rename onto
+    a number another writer took first fails instead of replacing it."""
+    latest = _latest_commit(spark, folder)
+    number = 0 if latest is None else latest[0] + 1
+    fs, _, jvm = _fs(spark, folder)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{number:020d}.commit")
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"concurrent commit to {folder}")
 
 
 def table_parts(spark: SparkSession, table: str) -> list[str] | None:
     """Folders of the committed parts of a table, or None if never written."""
-    names = _read_lines(spark, f"{table.rstrip('/')}/{MANIFEST}")
+    names = read_commit(spark, f"{table.rstrip('/')}/{MANIFEST}")
     return None if names is None else [f"{table.rstrip('/')}/{n}" for n in names]
 
 
@@ -101,7 +126,7 @@ def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     spark = df.sparkSession
     name, path = _new_part(table)
     df.write.mode("errorifexists").format(fmt).options(**_options(fmt)).save(path)
-    _replace_file(spark, f"{table.rstrip('/')}/{MANIFEST}", name + "\n")
+    add_commit(spark, f"{table.rstrip('/')}/{MANIFEST}", name + "\n")
     return spark.read.format(fmt).options(**_options(fmt)).load(path).count()
 
 
@@ -122,7 +147,7 @@ def append_new_keys(df: DataFrame, table: str, keys: list[str], fmt: str = "parq
     fresh.write.mode("errorifexists").format(fmt).options(**_options(fmt)).save(path)
     added = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(path).count()
     names = [p.rsplit("/", 1)[1] for p in parts] + [name]
-    _replace_file(spark, f"{table.rstrip('/')}/{MANIFEST}", "\n".join(names) + "\n")
+    add_commit(spark, f"{table.rstrip('/')}/{MANIFEST}", "\n".join(names) + "\n")
     return added
 
 

@@ -2,8 +2,8 @@
 
 A state table is split into buckets by a hash of its key (``symbol``).  Each
 micro-batch rewrites only the buckets its rows touch, into a folder named
-after the batch id, and then commits a small JSON manifest (bucket -> batch
-folder, plus the last committed batch id) by renaming it into place.  A
+after the batch id, and then publishes a small JSON manifest (bucket -> batch
+folder, plus the last committed batch id) as the next numbered commit.  A
 batch replayed after a failure finds its id already committed, or rewrites
 the same folders, so the state moves exactly once per batch.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.sinks.tables import _fs, _replace_file
+from ledgerline.sinks.tables import add_commit, read_commit
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -31,22 +31,12 @@ class BucketedState:
         self.root = root.rstrip("/")
         self.names = names
         self.buckets = buckets
-        self.manifest_path = f"{self.root}/_STATE.json"
+        self.manifest_path = f"{self.root}/_STATE"
 
     def manifest(self) -> dict:
-        fs, p, jvm = _fs(self.spark, self.manifest_path)
-        if not fs.exists(p):
+        lines = read_commit(self.spark, self.manifest_path)
+        if lines is None:
             return {"batch": -1, "buckets": {}}
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
         return json.loads("\n".join(lines))
 
     def folder(self, name: str, batch: int) -> str:
@@ -74,4 +64,4 @@ class BucketedState:
         for bucket in buckets:
             manifest["buckets"][str(bucket)] = batch
         manifest["batch"] = batch
-        _replace_file(self.spark, self.manifest_path, json.dumps(manifest, sort_keys=True))
+        add_commit(self.spark, self.manifest_path, json.dumps(manifest, sort_keys=True))
