@@ -17,8 +17,11 @@ SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Kinds of bytes: 0 white space, 1 others; ``MARKS`` sets ASCII punctuation apart as 2.
+PLAIN = np.ones(256, np.uint8)
+PLAIN[[0x20, *range(0x09, 0x0E)]] = 0
+MARKS = PLAIN.copy()
+MARKS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -86,16 +89,16 @@ class Fingerprints:
 
 
 class Words:
-    """The words of some documents: maximal runs of bytes other than ASCII
+    """The words of some documents: maximal runs of bytes of one kind other than
     white space, with A-Z folded to a-z unless ``fold`` is False."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold: bool = True):
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~_SPACE[data]
-        first = np.zeros(len(data) + 1, bool)
-        first[offsets] = True
-        self.starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
-        self.ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold: bool = True, kinds: np.ndarray = PLAIN):
+        kind = np.zeros(len(data) + 2, np.uint8)
+        kind[1:-1] = kinds[data]
+        edge = kind[1:] != kind[:-1]
+        edge[offsets] = True
+        self.starts = np.flatnonzero(edge & (kind[1:] > 0))
+        self.ends = np.flatnonzero(edge & (kind[:-1] > 0))
         #: Words before each document, one more entry than documents.
         self.bounds = np.searchsorted(self.starts, offsets)
         self.data = _LOWER[data] if fold else data
