@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
 
-BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BLANK, SOLID = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
+SYMBOLS, CAPITALS = "[#*$%&|<>]", "[A-Z]"
 WINDOW_WORDS = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 
@@ -44,10 +43,6 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _count(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def _repeated_words(hashes: Column) -> Column:
     """Words inside windows of ``WINDOW_WORDS`` words that occur more than once."""
     size = WINDOW_WORDS
@@ -70,8 +65,8 @@ def _repeated_words(hashes: Column) -> Column:
         repeated = _bind(_bind(ordered, places), reach)
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(repeated)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(hashes) - size + 1), lambda at: F.xxhash64(F.slice(hashes, at, size)))
-    return F.when(F.size(hashes) <= size, 0).otherwise(_bind(windows, covered))
+    starts = F.transform(hashes, lambda word, at: F.xxhash64(word, *(F.get(hashes, at + k) for k in range(1, size))))
+    return F.when(F.size(hashes) <= size, 0).otherwise(_bind(F.slice(starts, F.lit(1), F.size(hashes) - size + 1), covered))
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -90,22 +85,23 @@ def text_statistics(documents: DataFrame) -> DataFrame:
                 _repeated_words(hashes).cast("long").alias("n_repeat_words"),
             )
 
-        return _bind(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)), more)
+        found = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+        characters = F.length(F.array_join(words, "")).cast("long").alias("word_chars")
+        return F.struct(characters, _bind(found, more).alias("of_words"))
 
     def lines(hashes: Column) -> Column:
         found = F.size(hashes)
         return F.struct(found.cast("long").alias("n_lines"), (found - F.size(F.array_distinct(hashes))).cast("long").alias("n_dup_lines"))
 
-    worded = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(SOLID))
     return documents.select(
         "doc_id",
-        F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
-        _count(text, SYMBOLS).cast("long").alias("n_symbols"),
-        _count(text, CAPITALS).cast("long").alias("n_capitals"),
-        _count(text, "!").cast("long").alias("n_exclamations"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(CAPITALS)).cast("long").alias("n_capitals"),
+        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
         _bind(F.transform(worded, lambda line: F.xxhash64(line)), lines).alias("_lines"),
-        _bind(F.split(text, r"[\x20\x09-\x0D]+"), counts).alias("_words"),
-    ).select("*", "_lines.*", "_words.*").drop("_lines", "_words")
+        _bind(F.split(text, BLANK), counts).alias("_words"),
+    ).select("*", "_lines.*", "_words.word_chars", "_words.of_words.*").drop("_lines", "_words")
 
 
 @dataclass(frozen=True)

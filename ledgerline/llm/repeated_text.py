@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ledgerline.llm.storage import stored
 from ledgerline.llm.text import Fingerprints, flat_text, mix, slices
@@ -157,11 +158,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Take out of every text the bytes that repeat earlier text.
 
     Earlier means a smaller doc_id, or the same document further left; strings
-    are judged on the input.  One row per input row: doc_id, n_bytes, n_removed,
-    n_spans and ``kept``, the remaining bytes, which may split characters.  Null
-    texts count as empty.  Rows without a doc_id stay whole; rows that share
-    one must share the text.
+    are judged on the input.  One row per input row, with n_bytes, n_removed,
+    n_spans and ``kept``, the remaining bytes, which may split characters, in place
+    of ``text`` and of columns with those names.  Null texts count as empty.  Rows without
+    a doc_id stay whole; rows that share one must share the text.
     """
+    added = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -171,14 +173,17 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept, removed, runs = _cut(data, spans) if spans else (data, 0, 0)
                 rows.append((len(data), removed, runs, kept))
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            others = batch.drop_columns(["text", "spans"])
+            yield pa.RecordBatch.from_arrays(
+                [*others.columns, *columns], names=[*others.schema.names, *(field.name for field in added)]
+            )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    joined = texts.join(repeated_spans(documents, length), "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    documents = documents.drop("spans", *(field.name for field in added)).withColumn("doc_id", F.col("doc_id").cast("long"))
+    joined = documents.join(repeated_spans(documents, length), "doc_id", "left")
+    return joined.mapInArrow(cut, StructType([*joined.drop("text", "spans").schema, *added]))
 
 
 def run_remove_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings seen before."""
-    removed = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    removed = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return removed.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
