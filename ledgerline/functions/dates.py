@@ -37,9 +37,9 @@ def day_start(day: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
 
 
-_DATE_ONLY = r"^(\d{4})-(\d{2})-(\d{2})$"
-_DATE_SPACE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_DATE_T_TIME_Z = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+_DATE_ONLY = r"^(\d{4})-(\d{2})-(\d{2})\z"
+_DATE_SPACE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_DATE_T_TIME_Z = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z\z"
 
 
 def _make_utc(text: Column, pattern: str, with_time: bool) -> Column:
@@ -65,7 +65,7 @@ def parse_timestamp(text: Column) -> Column:
     )
 
 
-_ISO_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_ISO_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -3,7 +3,7 @@
 A card is an ``<article>`` whose class attribute holds the token
 ``post-card-inline``.  Pages are split into cards, and the raw card fields are
 read, in one pass of the standard library's HTML parser per page inside
-``mapInPandas``: the pages stay where the scan put them and only card rows
+``mapInArrow``: the pages stay where the scan put them and only card rows
 leave the Python worker.  Every field is then finished with native Spark
 expressions (URLs, stripping, dates, view counts).
 
@@ -15,10 +15,11 @@ entities decoded.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -37,7 +38,12 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 # Elements whose text is not part of the visible text of a card.
-HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
+HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style"))
+# Elements whose start ends a paragraph that is still open.
+PARAGRAPH_ENDS = frozenset(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
+    "section table ul".split()
+)
 
 RAW_FIELDS = ("href", "title_text", "time_datetime", "author_href", "author_text", "description", "stats_text")
 
@@ -141,10 +147,7 @@ class _CardSplitter(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.html = html
-        self.line_starts = [0]
-        for i, ch in enumerate(html):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.line_starts = [0, *(m.end() for m in re.finditer("\n", html))]
         self.stack: list[str] = []
         self.cards: list[_Card] = []
         self.open_cards: list[_Card] = []
@@ -161,6 +164,8 @@ class _CardSplitter(HTMLParser):
         self._start(tag, attrs, self_closing=True)
 
     def _start(self, tag, attrs, self_closing):
+        if tag in PARAGRAPH_ENDS and "p" in self.stack:
+            self._close("p", self._offset())
         attr_map = dict(attrs)
         classes = set((attr_map.get("class") or "").split())
         if self_closing or tag in VOID_ELEMENTS:
@@ -179,16 +184,16 @@ class _CardSplitter(HTMLParser):
             card.start_tag(tag, classes, attr_map, depth)
 
     def handle_endtag(self, tag):
-        if tag in VOID_ELEMENTS:
-            return
+        if tag not in VOID_ELEMENTS and tag in self.stack:
+            close = self.html.find(">", self._offset())
+            self._close(tag, len(self.html) if close < 0 else close + 1)
+
+    def _close(self, tag: str, explicit_end: int) -> None:
+        """Close the innermost open ``tag`` and whatever is open inside it."""
+        start = self._offset()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i] == tag:
                 break
-        else:
-            return
-        start = self._offset()
-        close = self.html.find(">", start)
-        explicit_end = len(self.html) if close < 0 else close + 1
         for depth in range(len(self.stack), i, -1):
             closing = self.stack[depth - 1]
             if closing in HIDDEN_TEXT_ELEMENTS:
@@ -245,21 +250,21 @@ def explode_article_cards(pages: DataFrame, html_column: str = "html", with_mark
     keep_names = [f.name for f in keep]
     out_names = [f.name for f in schema.fields]
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for record in batch.itertuples(index=False):
-                page = record._asdict()
-                for position, card in enumerate(split_cards(page[html_column])):
-                    row = {name: page[name] for name in keep_names}
-                    row["position"] = position
-                    row.update(card)
-                    if not with_markup:
-                        del row["card"]
-                    rows.append(row)
-            yield pd.DataFrame(rows, columns=out_names)
-
-    return pages.mapInPandas(split, schema)
+            pages, cards = [], []
+            for page, html in enumerate(batch.column(html_column).to_pylist()):
+                for position, card in enumerate(split_cards(html)):
+                    pages.append(page)
+                    cards.append({"position": position, **card})
+            kept = batch.select(keep_names).take(pa.array(pages, pa.int64()))
+            found = [
+                pa.array([card[name] for card in cards], pa.int32() if name == "position" else pa.string())
+                for name, _ in card_columns
+            ]
+            yield pa.RecordBatch.from_arrays([*kept.columns, *found], names=out_names)
+
+    return pages.mapInArrow(split, schema)
 
 
 def extract_article_fields(cards: DataFrame, domain: str) -> DataFrame:

@@ -19,15 +19,10 @@ from ledgerline.sources.bars import CLEAN_DAILY_BARS_SQL
 from ledgerline.functions.dates import calendar_spine, date_literal, day_start, freshness_cutoff, timestamp_literal
 
 
-def semi_join_tracked_symbols(bars: DataFrame, tracked: DataFrame, column: str = "ticker",
-                              bounded: bool = False) -> DataFrame:
+def semi_join_tracked_symbols(bars: DataFrame, tracked: DataFrame, column: str = "ticker") -> DataFrame:
     """Bars whose symbol is listed in ``tracked[column]``; repeats in the list
-    never repeat a bar.  Pass ``bounded=True`` when the list has a known size
-    bound (such as a top-n universe) to broadcast it."""
-    symbols = tracked.select(F.col(column).alias("symbol"))
-    if bounded:
-        symbols = F.broadcast(symbols)
-    return bars.join(symbols, "symbol", "left_semi")
+    never repeat a bar."""
+    return bars.join(tracked.select(F.col(column).alias("symbol")), "symbol", "left_semi")
 
 
 def count_bars_per_symbol(bars: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from ledgerline.operators.screens import (
 from ledgerline.operators.universe import filter_mature_coins
 from ledgerline.plans.landing import Landing
 from ledgerline.plans.universe import refresh_universe
-from ledgerline.sinks.tables import overwrite_table, write_snapshot_csv
+from ledgerline.sinks.tables import overwrite_table, read_table, write_snapshot_csv
 from ledgerline.sources.bars import bars_until
 
 
@@ -47,10 +47,9 @@ class Screened:
 
 
 def screen_universe(universe: DataFrame, bars: DataFrame, as_of: datetime) -> Screened:
-    """Apply the three screens.  ``universe`` comes from the refresh job, a
-    top-n table, so its ticker list is broadcast into the semi join."""
+    """Apply the three screens in turn."""
     mature = filter_mature_coins(universe, as_of)
-    tracked = semi_join_tracked_symbols(bars_until(bars, as_of), mature, "ticker", bounded=True)
+    tracked = semi_join_tracked_symbols(bars_until(bars, as_of), mature, "ticker")
     history = screen_min_history(tracked)
     sound = screen_recent_gaps(history, as_of)
     return Screened(universe, mature, tracked, history, sound)
@@ -98,17 +97,17 @@ def backfill_job(spark: SparkSession, landing_root: str, universe_table: str | N
     if universe_table is None:
         universe = refresh_universe(landing.screener_responses(), landing.profile_responses())
     else:
-        from ledgerline.sinks.tables import read_table
         from ledgerline import schemas
 
         universe = read_table(spark, universe_table, schemas.UNIVERSE)
-    screened = screen_universe(universe, landing.daily_bars(), as_of)
+    screened = screen_universe(universe, landing.daily_bars(universe), as_of)
     sound = screened.sound.checkpoint()
     features = compute_indicators(sound, params)
     written = overwrite_table(features, feature_table)
     write_snapshot_csv(last_n_bars(sound, SNAPSHOT_BARS), snapshot_table)
+    stored = read_table(spark, feature_table, features.schema)
     funnel = {r["stage"]: r["tickers"] for r in funnel_counts(
-        Screened(screened.universe, screened.mature, screened.tracked, screened.history, sound), features
+        Screened(screened.universe, screened.mature, screened.tracked, screened.history, sound), stored
     ).collect()}
     return {"rows_written": written, "funnel": funnel}
 
@@ -119,7 +118,7 @@ def backfill_job(spark: SparkSession, landing_root: str, universe_table: str | N
 def _inputs(spark: SparkSession, root: str):
     landing = Landing(spark, root)
     universe = refresh_universe(landing.screener_responses(), landing.profile_responses())
-    return universe, landing.daily_bars()
+    return universe, landing.daily_bars(universe)
 
 
 def run_backfill_features(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +138,7 @@ def run_filter_mature_coins(spark: SparkSession, root: str) -> DataFrame:
 
 def run_semi_join_tracked_symbols(spark: SparkSession, root: str) -> DataFrame:
     universe, bars = _inputs(spark, root)
-    return semi_join_tracked_symbols(bars, filter_mature_coins(universe, DEFAULT_AS_OF), "ticker", bounded=True)
+    return semi_join_tracked_symbols(bars, filter_mature_coins(universe, DEFAULT_AS_OF), "ticker")
 
 
 def run_screen_min_history(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,7 @@ def daily_update_job(spark: SparkSession, landing_root: str, feature_table: str,
     if snapshot_is_fresh(snapshot, as_of).first()["is_fresh"]:
         return {"skipped": True, "rows_appended": None}
     landing = Landing(spark, landing_root)
-    bars = landing.daily_bars()
+    bars = landing.daily_bars(snapshot, "symbol")
     features = compute_indicators(tracked_bars(snapshot, bars, as_of, lookback))
     if latest_only:
         features = latest_bar(features, "ticker")

@@ -7,8 +7,10 @@ day, and applies one step with the dataset's evaluation time as ``as_of``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.config import DEFAULT_AS_OF
+from ledgerline.config import DEFAULT_AS_OF, RECENT_WINDOW_DAYS
+from ledgerline.functions.dates import calendar_spine, freshness_cutoff, utc_day
 from ledgerline.operators import indicators as ind
 from ledgerline.operators.screens import (
     count_bars_per_symbol,
@@ -60,6 +62,18 @@ def run_rename_features(spark: SparkSession, root: str) -> DataFrame:
     return ind.rename_features(ind.select_indicators(Landing(spark, root).daily_bars()))
 
 
+def run_freshness_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """For every time a fetch ran, the time a snapshot must reach to count as current then."""
+    runs = Landing(spark, root).price_bars().select(F.col("fetched_at").alias("run_at")).distinct()
+    return runs.select("run_at", freshness_cutoff(F.col("run_at")).alias("cutoff"))
+
+
+def run_calendar_spine(spark: SparkSession, root: str) -> DataFrame:
+    """For every day a fetch ran, the days the recent-gaps screen expects bars for."""
+    days = Landing(spark, root).price_bars().select(utc_day(F.col("fetched_at")).alias("run_day")).distinct()
+    return days.select("run_day", F.explode(calendar_spine(F.col("run_day"), RECENT_WINDOW_DAYS)).alias("date"))
+
+
 def _single(name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return ind.select_indicators(Landing(spark, root).daily_bars(), [name]).withColumnRenamed(

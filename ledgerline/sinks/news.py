@@ -41,7 +41,7 @@ def publish_news_messages(articles: DataFrame, topic: str, fmt: str = "parquet",
         messages.write.format("kafka").options(**(options or {})).option("topic", topic).save()
         return messages.count()
     keyed = messages.withColumn("partition", message_partition(F.col("key"), partitions))
-    keyed.repartition(partitions, "partition").write.mode("append").partitionBy("partition").format(fmt).save(topic)
+    keyed.write.mode("append").partitionBy("partition").format(fmt).save(topic)
     return keyed.count()
 
 

@@ -24,10 +24,22 @@ TEXT_FORMAT_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Text comes back as it was written: outer spaces, quotes and line breaks included.
+CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "multiLine": "true",
+}
+
+
+class CommitConflict(RuntimeError):
+    """Another writer published a commit first."""
+
 
 def _options(fmt: str) -> dict:
     if fmt == "csv":
-        return {"header": "true", **TEXT_FORMAT_OPTIONS}
+        return {"header": "true", **CSV_OPTIONS, **TEXT_FORMAT_OPTIONS}
     if fmt == "json":
         return dict(TEXT_FORMAT_OPTIONS)
     return {}
@@ -78,12 +90,17 @@ def read_commit(spark: SparkSession, folder: str) -> list[str] | None:
     return None if latest is None else _read_lines(spark, latest[1])
 
 
-def add_commit(spark: SparkSession, folder: str, text: str) -> None:
-    """Publish a new commit: write a uniquely named file, then rename it to
-    the next commit number.  Nothing is overwritten or deleted; a rename onto
-    a number another writer took first fails instead of replacing it."""
+def last_commit(spark: SparkSession, folder: str) -> int:
+    """Number of the newest commit in ``folder``, -1 before the first."""
     latest = _latest_commit(spark, folder)
-    number = 0 if latest is None else latest[0] + 1
+    return -1 if latest is None else latest[0]
+
+
+def add_commit(spark: SparkSession, folder: str, text: str, after: int | None = None) -> None:
+    """Publish a new commit: write a uniquely named file, then rename it to
+    the next commit number.  Nothing is overwritten or deleted.  With ``after``, the
+    commit follows that one, or fails if another writer was faster."""
+    number = (last_commit(spark, folder) if after is None else after) + 1
     fs, _, jvm = _fs(spark, folder)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, False)
@@ -92,8 +109,8 @@ def add_commit(spark: SparkSession, folder: str, text: str) -> None:
     finally:
         out.close()
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{number:020d}.commit")
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"concurrent commit to {folder}")
+    if fs.exists(target) or not fs.rename(tmp, target):
+        raise CommitConflict(f"commit {number} of {folder} exists")
 
 
 def table_parts(spark: SparkSession, table: str) -> list[str] | None:
@@ -135,20 +152,27 @@ def append_new_keys(df: DataFrame, table: str, keys: list[str], fmt: str = "parq
 
     Rows already stored are never changed or repeated, and running the same
     append twice adds nothing the second time.  The stored keys feed an anti
-    join; only the new rows are written.
+    join; only the new rows are written.  If another writer commits meanwhile, its
+    rows stay and the append starts over against them.
     """
     spark = df.sparkSession
-    parts = table_parts(spark, table) or []
-    fresh = df.dropDuplicates(keys)
-    if parts:
-        stored = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(parts)
-        fresh = fresh.join(stored.select(*keys), keys, "left_anti")
-    name, path = _new_part(table)
-    fresh.write.mode("errorifexists").format(fmt).options(**_options(fmt)).save(path)
-    added = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(path).count()
-    names = [p.rsplit("/", 1)[1] for p in parts] + [name]
-    add_commit(spark, f"{table.rstrip('/')}/{MANIFEST}", "\n".join(names) + "\n")
-    return added
+    manifest = f"{table.rstrip('/')}/{MANIFEST}"
+    while True:
+        before = last_commit(spark, manifest)
+        parts = table_parts(spark, table) or []
+        fresh = df.dropDuplicates(keys)
+        if parts:
+            stored = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(parts)
+            fresh = fresh.join(stored.select(*keys), keys, "left_anti")
+        name, path = _new_part(table)
+        fresh.write.mode("errorifexists").format(fmt).options(**_options(fmt)).save(path)
+        added = spark.read.format(fmt).options(**_options(fmt)).schema(df.schema).load(path).count()
+        names = [p.rsplit("/", 1)[1] for p in parts] + [name]
+        try:
+            add_commit(spark, manifest, "\n".join(names) + "\n", after=before)
+            return added
+        except CommitConflict:
+            continue
 
 
 def write_snapshot_csv(snapshot: DataFrame, table: str) -> int:

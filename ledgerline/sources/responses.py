@@ -1,13 +1,14 @@
 """Landed market-data responses: screener pages and asset-profile batches.
 
-Bodies are JSON text.  They are parsed once into Spark's VARIANT type, so
-objects, error strings and missing or null fields are told apart exactly.
+Bodies are JSON text of any size.  Keys that a body repeats do not cost it its
+other content: the last value of a repeated key counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerline import schemas
 
@@ -20,8 +21,8 @@ def read_profile_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PROFILE_RESPONSES).parquet(path)
 
 
-def _json_key(key: str) -> str:
-    return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
+_QUOTE = StructType([StructField(name, StringType()) for name in ("symbol", "longName", "shortName", "marketCap")])
+_PAGE = StructType([StructField("start", LongType()), StructField("quotes", ArrayType(_QUOTE))])
 
 
 def scan_screener_quotes(responses: DataFrame, screen_id: str) -> DataFrame:
@@ -31,14 +32,10 @@ def scan_screener_quotes(responses: DataFrame, screen_id: str) -> DataFrame:
     page.  Error strings, other screens and unparsable bodies give no rows;
     absent or null quote fields read as NULL.
     """
-    body = F.try_parse_json("body")
-    path = _json_key(screen_id)
+    body = F.from_json("body", StructType([StructField(screen_id, _PAGE)]))
+    page = body.getField(screen_id)
     pages = responses.select(
-        "response_id",
-        "run_id",
-        "fetched_at",
-        F.try_variant_get(body, f"{path}.start", "bigint").alias("start"),
-        F.try_variant_get(body, f"{path}.quotes", "array<variant>").alias("quotes"),
+        "response_id", "run_id", "fetched_at", page["start"].alias("start"), page["quotes"].alias("quotes")
     )
     quotes = pages.select(
         "response_id", "run_id", "fetched_at", "start", F.posexplode("quotes").alias("position", "quote")
@@ -49,10 +46,10 @@ def scan_screener_quotes(responses: DataFrame, screen_id: str) -> DataFrame:
         "run_id",
         "fetched_at",
         (F.coalesce(F.col("start"), F.lit(0)) + F.col("position")).alias("rank"),
-        F.try_variant_get("quote", "$.symbol", "string").alias("symbol"),
-        F.try_variant_get("quote", "$.longName", "string").alias("longName"),
-        F.try_variant_get("quote", "$.shortName", "string").alias("shortName"),
-        F.try_variant_get("quote", "$.marketCap", "bigint").alias("marketCap"),
+        "quote.symbol",
+        "quote.longName",
+        "quote.shortName",
+        F.col("quote.marketCap").try_cast("decimal(38,6)").try_cast("bigint").alias("marketCap"),
     )
 
 
@@ -63,19 +60,22 @@ def scan_asset_profiles(responses: DataFrame) -> DataFrame:
     absent or JSON null); a string value, the provider's error text, fills
     both.  Empty bodies give no rows.
     """
+    entries = F.map_entries(F.from_json("body", "map<string, string>"))
+
+    def last(entry: Column, place: Column) -> Column:
+        return ~F.exists(F.slice(entries, place + 2, F.size(entries)), lambda later: later["key"] == entry["key"])
+
     entries = responses.select(
-        "response_id",
-        "run_id",
-        "fetched_at",
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")).alias("symbol", "profile"),
-    )
-    is_text = F.schema_of_variant("profile") == F.lit("STRING")
-    as_text = F.try_variant_get("profile", "$", "string")
+        "response_id", "run_id", "fetched_at", F.explode(F.filter(entries, last)).alias("entry")
+    ).select("*", F.col("entry.key").alias("symbol"), F.col("entry.value").alias("text"))
+    # Objects keep their JSON text; a provider's error message is plain text.
+    profile = F.from_json("text", "startDate string, description string")
+    is_text = ~F.col("text").startswith("{")
     return entries.select(
         "response_id",
         "symbol",
         "run_id",
         "fetched_at",
-        F.when(is_text, as_text).otherwise(F.try_variant_get("profile", "$.startDate", "string")).alias("startDate"),
-        F.when(is_text, as_text).otherwise(F.try_variant_get("profile", "$.description", "string")).alias("description"),
+        F.when(is_text, F.col("text")).otherwise(profile["startDate"]).alias("startDate"),
+        F.when(is_text, F.col("text")).otherwise(profile["description"]).alias("description"),
     )

@@ -62,7 +62,10 @@ def scan_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 def scan_snapshot_csv(spark: SparkSession, path) -> DataFrame:
     """The rolling bar snapshot read back from CSV with the bar schema; empty
     fields read as NULL."""
-    return spark.read.schema(schemas.DAILY_BARS).option("header", True).option("mode", "FAILFAST").csv(path)
+    from ledgerline.sinks.tables import CSV_OPTIONS
+
+    reader = spark.read.schema(schemas.DAILY_BARS).options(**CSV_OPTIONS)
+    return reader.option("header", True).option("mode", "FAILFAST").csv(path)
 
 
 # Reference SQL (DuckDB) of the stored news documents.
