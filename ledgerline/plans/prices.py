@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.config import DEFAULT_AS_OF, RECENT_WINDOW_DAYS
+from ledgerline.config import DEFAULT_AS_OF, RECENT_WINDOW_DAYS, shift_days, utc_date
 from ledgerline.functions.dates import calendar_spine, freshness_cutoff, utc_day
 from ledgerline.operators import indicators as ind
 from ledgerline.operators.screens import (
@@ -31,7 +31,9 @@ def run_normalize_bar_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_scan_price_history(spark: SparkSession, root: str) -> DataFrame:
-    return scan_price_history(Landing(spark, root).daily_bars(), DEFAULT_AS_OF, "1mo")
+    # No month is longer than 31 days; older landed rows are not even read.
+    since = utc_date(shift_days(DEFAULT_AS_OF, -31))
+    return scan_price_history(Landing(spark, root).daily_bars(since=since), DEFAULT_AS_OF, "1mo")
 
 
 def run_count_bars_per_symbol(spark: SparkSession, root: str) -> DataFrame:
