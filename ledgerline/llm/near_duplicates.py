@@ -4,8 +4,8 @@ Each document's set of word shingles gets a fixed-size sketch filled in rounds:
 a round throws every element into a hashed bin, and a bin keeps the smallest
 value of the earliest round that reached it.  Later rounds aim at single bins, so
 every coordinate fills, and equal coordinates estimate the Jaccard similarity with the
-concentration of sampling without repetition.  Documents that agree on a whole band of coordinates
-are candidates; links are confirmed on the full sets.
+concentration of sampling without repetition.  Documents that agree on a whole band of
+coordinates are candidates; links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -53,17 +53,35 @@ def similarity_sketch(elements: np.ndarray, size: int) -> np.ndarray:
     return sketch
 
 
+def _long_lists(groups: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in groups])])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(groups).astype(np.uint64).view(np.int64)))
+
+
+def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Every document's set of shingle hashes: doc_id, shingles."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = Words(*flat_text(batch.column("text")))
+            ends = zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)
+            sets = [shingle_hashes(words.hashes[start:end], shingle_words) for start, end in ends]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _long_lists(sets)], names=["doc_id", "shingles"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>")
+
+
 def sketch_documents(documents: DataFrame, shingle_words: int, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
-    """Shingle set, its size and fingerprint, and band keys of every document."""
+    """Size and fingerprints of every document's shingle set, and its band keys."""
     seeds = mix(np.arange(1, bands + 1))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(*flat_text(batch.column("text")))
-            sets, keys, sums, mixed = [], [], [], []
+            sizes, keys, sums, mixed = [], [], [], []
             for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
                 found = shingle_hashes(words.hashes[start:end], shingle_words)
-                sets.append(found)
+                sizes.append(len(found))
                 sums.append(np.sum(found, dtype=np.uint64))
                 mixed.append(np.sum(mix(found), dtype=np.uint64))
                 key = seeds[:0]
@@ -72,25 +90,18 @@ def sketch_documents(documents: DataFrame, shingle_words: int, bands: int = BAND
                     for column in similarity_sketch(found, bands * rows).reshape(bands, rows).T:
                         key = mix(key + column)
                 keys.append(key)
-            lists = [
-                pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum([len(x) for x in group])]), pa.int32()),
-                    pa.array(np.concatenate(group).astype(np.uint64).view(np.int64)),
-                )
-                for group in (sets, keys)
-            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array(sizes, pa.int64()),
                     pa.array(np.array(sums, np.uint64).view(np.int64)),
                     pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                    *lists,
+                    _long_lists(keys),
                 ],
-                names=["doc_id", "n_shingles", "sum", "mixed", "shingles", "keys"],
+                names=["doc_id", "n_shingles", "sum", "mixed", "keys"],
             )
 
-    schema = "doc_id long, n_shingles long, sum long, mixed long, shingles array<long>, keys array<long>"
+    schema = "doc_id long, n_shingles long, sum long, mixed long, keys array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
@@ -104,44 +115,90 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct()
 
 
-def near_duplicate_links(sketches: DataFrame, percent: int) -> DataFrame:
-    """Components of distinct sets under confirmed links: node, component.
+def rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets by rare shingle that every pair of similar sets shares.
+
+    With shingles in one order for all sets, rarest first, the first one that two sets have in
+    common leaves room for the overlap they need only if it stands early in both.  Each
+    set so enters the buckets of its first shingles, with its ``size`` and its ``reach``: the
+    size of the largest set it can be similar to if that shingle is the first in common.
+    """
+    sets = sets.select("doc_id", F.xxhash64("shingles").alias("set"), F.size("shingles").cast("long").alias("size"), "shingles")
+    members = sets.select("doc_id", "set", "size", F.explode("shingles").alias("key"))
+    counts = members.groupBy("key").agg(F.count("*").alias("holders"))
+    # A shingle that one set alone holds takes a place in the order, but needs no bucket.
+    ordered = (
+        members.join(counts, "key")
+        .groupBy("doc_id", "set", "size")
+        .agg(F.sort_array(F.collect_set(F.struct("holders", "key"))).alias("order"))
+        .select("doc_id", "size", F.posexplode("order").alias("place", "item"))
+    )
+    # |x & y| >= percent / (100 + percent) * (|x| + |y|), and at most size - place are left.
+    reach = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent + F.lit(1e-6)) - F.col("size")
+    return (
+        ordered.select("doc_id", "size", F.col("item.key").alias("key"), F.col("item.holders").alias("holders"), reach.alias("reach"))
+        .where((F.col("holders") > 1) & (100 * F.col("reach") >= percent * F.col("size")))
+        .groupBy("key", "doc_id")
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    )
+
+
+def near_duplicate_links(documents: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Components of the sketched documents under confirmed links: node, component.
 
-    A bucket holds the documents with one band key.  In each round some of its
-    members, chosen by hash, are compared with all members of other components; after
-    that they leave it, as nothing is left to find for them.  A group of near
-    copies so becomes one component after comparing each copy with a few others, while unlike
-    documents in a bucket end up compared with each other.  The number of chosen members
-    grows fourfold each round, and rounds go on until no bucket joins two components.
+    A bucket holds the documents with one band key.  First one member of each is
+    compared with all others, which makes a group of near copies one component
+    after comparing each copy with a few others.  Documents that still share a
+    bucket with another component move to the buckets of their rare shingles, where
+    unlike texts with much in common seldom meet.  There some members, chosen
+    by hash, are compared with all they can be similar to in other components, and
+    then leave, as nothing is left to find for them.  Their number grows each
+    round, and rounds go on until no bucket joins two components.
     """
+    spark = sketches.sparkSession
     buckets = sketches.select("doc_id", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    buckets = stored(buckets.join(shared.select("key"), "key"), "buckets")
-    sets = stored(
-        sketches.select("doc_id", "shingles").join(buckets.select("doc_id").distinct(), "doc_id"), "candidate-sets"
-    )
+    buckets = buckets.join(shared.select("key"), "key").select("key", "doc_id", F.lit(0).cast("long").alias("size"), F.lit(2**62).alias("reach"))
+    buckets = stored(buckets, "buckets")
+    candidates = documents.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stored(shingle_sets(candidates, shingle_words), "candidate-sets")
     links = None
-    components = sketches.sparkSession.createDataFrame([], "node long, component long")
+    components = spark.createDataFrame([], "node long, component long")
     chosen = 1
     while True:
         # The component of a document without links is the document itself.
         placed = buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id")
         )
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        buckets = stored(placed.join(mixed.where("low < high").select("key"), "key"), "buckets")
+        bounds = placed.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"), F.max("reach").alias("most")
+        )
+        open_buckets = placed.join(bounds.where("low < high"), "key").where("reach >= least AND size <= most")
+        buckets = stored(open_buckets.select("key", "doc_id", "size", "reach", "component"), "buckets")
         if buckets.isEmpty():
-            break
+            return components
         group = F.pmod(F.xxhash64("doc_id"), F.lit(chosen))
-        leaders = buckets.groupBy("key", group.alias("group")).agg(F.min(F.struct("doc_id", "component")).alias("leader"))
-        leaders = stored(leaders.select("key", F.col("leader.doc_id").alias("a"), F.col("leader.component").alias("ours")), "leaders")
-        pairs = buckets.join(leaders, "key").where("component != ours").select("a", F.col("doc_id").alias("b")).distinct()
-        found = _confirmed(pairs, sets, percent)
-        links = stored(found if links is None else links.union(found), "near-links")
-        components = stored(connected_components(links), "near-components")
-        buckets = buckets.join(leaders.select("key", F.col("a").alias("doc_id")), ["key", "doc_id"], "left_anti").drop("component")
-        chosen *= 4
-    return components
+        leaders = buckets.groupBy("key", group.alias("group")).agg(F.min(F.struct("doc_id", "component", "size", "reach")).alias("leader"))
+        leaders = leaders.select(
+            "key",
+            F.col("leader.doc_id").alias("a"),
+            F.col("leader.component").alias("a_component"),
+            F.col("leader.size").alias("a_size"),
+            F.col("leader.reach").alias("a_reach"),
+        )
+        leaders = stored(leaders, "leaders")
+        similar = (F.col("component") != F.col("a_component")) & (F.col("size") <= F.col("a_reach")) & (F.col("a_size") <= F.col("reach"))
+        pairs = buckets.join(leaders, "key").where(similar).select("a", F.col("doc_id").alias("b")).distinct()
+        found = stored(_confirmed(pairs, sets, percent), "near-links")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = stored(connected_components(links), "near-components")
+        if chosen == 1:
+            left = buckets.select("doc_id").distinct()
+            buckets = stored(rare_shingle_buckets(sets.join(left, "doc_id", "left_semi"), percent), "rare-shingles")
+        else:
+            buckets = buckets.join(leaders.select("key", F.col("a").alias("doc_id")), ["key", "doc_id"], "left_anti").drop("component")
+        chosen *= 16
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -159,7 +216,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     distinct = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     distinct = stored(distinct, "distinct-sets")
     firsts = sketches.join(distinct.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-    components = near_duplicate_links(firsts, percent)
+    components = near_duplicate_links(documents, firsts, shingle_words, percent)
     groups = distinct.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("group")
     )

@@ -139,6 +139,26 @@ def test_near_duplicates_equal_all_pairs(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_groups_of_loose_copies_equal_all_pairs(spark):
+    """Copies of one text with up to ten words changed: many share most words without being similar enough."""
+    draw, base, rows = random.Random(8), words(150, 6), []
+    for doc_id in range(160):
+        copy = list(base[: draw.choice([150, 150, 130])])
+        for place in draw.sample(range(len(copy)), draw.randint(0, 10)):
+            copy[place] = f"c{draw.randrange(50)}"
+        rows.append((doc_id, " ".join(copy)))
+    sets = {doc_id: {tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)} for doc_id, text in rows}
+    component = {doc_id: doc_id for doc_id in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = {k: low if v == high else v for k, v in component.items()}
+    assert 20 < len(set(component.values())) < 150
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == component
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(1, 2), (2, 3), (3, 1), (5, 5), (None, 4)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
