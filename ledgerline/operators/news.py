@@ -99,22 +99,20 @@ def tag_order(tags=NEWS_TAGS) -> Column:
 def skip_known_articles(cards: DataFrame, store: DataFrame, tags=NEWS_TAGS) -> DataFrame:
     """One sighting per article URL not already in the store.
 
-    Known URLs go first (anti join on exact URL).  Of the remaining sightings
-    of a URL the earliest capture wins, then the tag crawled first, then the
-    lower position and page id.  The choice is a ``min`` over an ordering
-    struct, so an article seen in many crawls collapses on the map side.
+    Of the sightings of a URL the earliest capture wins, then the tag crawled
+    first, then the lower position and page id.  The choice is a ``min`` over an
+    ordering struct, so an article seen in many crawls collapses on the map
+    side.  Known URLs go afterwards (anti join on exact URL), when each URL has one row.
     """
-    known = store.select("news_url").where(F.col("news_url").isNotNull())
-    fresh = cards.join(known, "news_url", "left_anti")
     ordering = F.struct(
         F.col("fetched_at").alias("o_fetched_at"),
         tag_order(tags).alias("o_tag"),
         F.col("position").alias("o_position"),
         F.col("page_id").alias("o_page_id"),
-        F.struct(*[c for c in fresh.columns if c != "news_url"]).alias("card"),
+        F.struct(*[c for c in cards.columns if c != "news_url"]).alias("card"),
     )
-    best = fresh.groupBy("news_url").agg(F.min(ordering).alias("best"))
-    return best.select("news_url", "best.card.*")
+    best = cards.where(F.col("news_url").isNotNull()).groupBy("news_url").agg(F.min(ordering).alias("best"))
+    return best.join(store.select("news_url"), "news_url", "left_anti").select("news_url", "best.card.*")
 
 
 def assign_news_id(articles: DataFrame) -> DataFrame:

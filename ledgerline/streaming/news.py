@@ -3,7 +3,7 @@
 Each micro-batch of captures runs the news ingestion over the batch: cards
 are split out, skipped when an earlier capture of the same crawl in the
 batch held them, capped, extracted and filtered by the mark the stream
-started with.  URLs already in the store (the initial store or documents
+first started with, which is kept beside its store and outlasts restarts.  URLs already in the store (the initial store or documents
 this stream added) are left out, so every URL is stored once, with the
 fields of its earliest capture in the batch that first held it.
 
@@ -17,15 +17,28 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.config import DEFAULT_NEWS_DOMAIN
 from ledgerline.operators.news import news_high_water_mark
 from ledgerline.plans.news import ingest_news, limit_page_batches, scan_news_store_table
 from ledgerline.sinks.news import publish_news_messages, write_news_documents
+from ledgerline.sinks.tables import add_commit, read_commit
 from ledgerline.sources.store import scan_news_store
 
 
+def first_mark(spark: SparkSession, store: DataFrame, as_of: datetime, folder: str) -> int:
+    """The store's high-water mark in microseconds, taken once and kept in
+    ``folder``: a restart with a newer store does not move it."""
+    kept = read_commit(spark, folder)
+    if kept is not None:
+        return int(kept[0])
+    mark = news_high_water_mark(store, as_of).select(F.unix_micros("mark").alias("mark")).first()["mark"]
+    add_commit(spark, folder, str(mark))
+    return mark
+
+
 class NewsStream:
     def __init__(self, spark: SparkSession, initial_store: DataFrame, store: str, topic: str,
                  as_of: datetime, domain: str = DEFAULT_NEWS_DOMAIN):
@@ -34,8 +47,7 @@ class NewsStream:
         self.topic = topic
         self.as_of = as_of
         self.domain = domain
-        # The mark is fixed when the stream starts: one scalar from the store.
-        self.mark = news_high_water_mark(initial_store, as_of).first()["mark"]
+        self.mark = first_mark(spark, initial_store, as_of, f"{store}-mark")
 
     def known(self, spark: SparkSession) -> DataFrame:
         added = scan_news_store_table(spark, self.store)
@@ -44,10 +56,8 @@ class NewsStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from ledgerline.functions.dates import timestamp_literal
-
         articles = ingest_news(batch, self.known(spark), self.as_of, self.domain,
-                               mark=timestamp_literal(self.mark)).checkpoint()
+                               mark=F.timestamp_micros(F.lit(self.mark)), reliable=True).checkpoint()
         publish_news_messages(articles, self.topic)
         write_news_documents(articles, self.store)
 

@@ -129,6 +129,10 @@ def test_news_stream_matches_batch(spark, small_dir):
                                    file_glob="listing_pages.parquet")
     query.awaitTermination()
     assert rows(job.added(spark)) == rows(news.run_ingest_news(spark, small_dir))
+    newer = landing.news_store().withColumn("news_collection_time", F.col("news_collection_time") + F.expr("INTERVAL 9 DAYS"))
+    again, restarted = start_news_stream(spark, source, newer, work, DEFAULT_AS_OF, file_glob="listing_pages.parquet")
+    again.awaitTermination()
+    assert restarted.mark == job.mark
 
 
 def test_news_job_rerun_stores_nothing(spark, small_dir):
