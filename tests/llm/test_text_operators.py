@@ -195,6 +195,45 @@ def test_backoff_model_counts_exactly(documents):
         assert np.isfinite(row["score"]) and row["score"] < 0
 
 
+def katz_scores(tokens: dict[int, list[str]], learned: list[int]) -> dict[int, float]:
+    """The backoff model in plain loops; "" ends a text."""
+    ones = Counter(w for k in learned for w in tokens[k])
+    twos = Counter(pair for k in learned for pair in zip(["", *tokens[k]], tokens[k]))
+
+    def reduced(counts: Counter) -> dict:
+        of_counts = Counter(counts.values())
+        factors = backoff.discounts(np.array([of_counts[r] for r in range(backoff.DISCOUNTED + 2)]))
+        return {x: c * (factors[c] if c <= backoff.DISCOUNTED else 1) for x, c in counts.items()}
+
+    single, pair, total = reduced(ones), reduced(twos), sum(ones.values())
+    whole = total if sum(single.values()) < total - 1e-9 else total + 1
+    unseen = 1 - sum(single.values()) / whole
+    taken, covered = Counter(), Counter()
+    for u, w in twos:
+        taken[u] += pair[u, w] / (ones[u] + 1)
+        covered[u] += single[w] / whole
+
+    def chance(u: str, w: str) -> float:
+        if (u, w) in pair:
+            return pair[u, w] / (ones[u] + 1)
+        return (1 - taken[u]) / (1 - covered[u]) * (single[w] / whole if w in single else unseen)
+
+    return {k: sum(np.log10(chance(u, w)) for u, w in zip(["", *own], own)) for k, own in tokens.items()}
+
+
+@pytest.mark.parametrize("frequent, paired", [(1 << 16, 1 << 11), (60, 12)])
+def test_backoff_model_uses_all_pairs(spark, monkeypatch, frequent, paired):
+    monkeypatch.setattr(backoff, "FREQUENT", frequent)
+    monkeypatch.setattr(backoff, "PAIRED", paired)
+    chosen = random.Random(8)
+    made = {k: [f"w{int(chosen.paretovariate(0.6)) % 5000}" for _ in range(150)] for k in range(60)}
+    made[60] = [f"v{k}" for k in range(3000)] * 2
+    rows = [(k, " ".join(own), "en", 1) for k, own in made.items()]
+    scored = backoff.score_texts(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("doc_id") % 7 != 2)
+    expected = katz_scores({k: [*own, ""] for k, own in made.items()}, [k for k in made if k % 7 != 2])
+    assert {r["doc_id"]: r["score"] for r in scored.collect()} == pytest.approx(expected, rel=1e-5)
+
+
 def test_rule_statistics_equal_plain_counts(documents, empty):
     for row in quality_rules.text_statistics(documents).collect():
         text = texts()[row["doc_id"]] or ""
