@@ -28,6 +28,9 @@ WORD_BYTES = 48
 SAMPLE_ROWS = 400
 FIT_ROUNDS = 4
 UNDETERMINED = "und"
+#: A text fits a language if its log probability per byte is at most ``FIT_MARGIN`` below
+#: what all but ``FIT_TAIL`` of the language's held-back texts reach.
+FIT_TAIL, FIT_MARGIN = 0.05, 0.7
 
 
 def vocabulary_pieces(path: str) -> list[bytes]:
@@ -114,39 +117,57 @@ class LanguageModel:
     ids: np.ndarray
     chances: np.ndarray
 
-    def posteriors(self, column: pa.Array) -> np.ndarray:
-        """Probability of each language for each text, all equally likely beforehand."""
+    def scores(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each language for each text, all equally likely beforehand,
+        and log probability per byte of each text in each language.  The latter leaves
+        out words with digits, which are alike in all languages, if there are others."""
         data, starts, lengths, which, bounds = distinct_words(column)
         totals = Lattice(data, starts, lengths, self.keys, self.ids).log_totals(self.chances)
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(totals[which], axis=0)])
-        logs = sums[bounds[1:]] - sums[bounds[:-1]]
-        chances = np.exp(logs - logs.max(axis=1, keepdims=True))
-        return chances / chances.sum(axis=1, keepdims=True)
+        digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
+        plain = digits[starts + lengths] == digits[starts]
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values[which], axis=0)])
+            return sums[bounds[1:]] - sums[bounds[:-1]]
+
+        sized = np.column_stack([totals, lengths])
+        every, some = per_text(sized), per_text(sized * plain[:, None])
+        chances = np.exp(every[:, :-1] - every[:, :-1].max(axis=1, keepdims=True))
+        some = np.where(some[:, -1:] > 0, some, every)
+        return chances / chances.sum(axis=1, keepdims=True), some[:, :-1] / np.maximum(some[:, -1:], 1)
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``lang_score`` to documents: the likeliest
-        language and its probability, or ``und`` and 0 for null texts and texts
-        without a letter.  Columns of those names are replaced; others and repeated
+        """Add ``lang_pred``, ``lang_score`` and ``lang_fit`` to documents: the likeliest
+        language, its probability among the known ones and the text's log probability
+        per byte in it, or ``und``, 0 and 0 for null texts and texts without a letter.  Columns of those names are replaced; others and repeated
         rows stay as they are."""
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = np.array([*self.languages, UNDETERMINED], object)
             for batch in slices(batches, "text"):
                 lettered = np.array([any(map(str.isalpha, text or "")) for text in batch.column("text").to_pylist()], bool)
-                best, scores = np.full(len(lettered), len(self.languages)), np.zeros(len(lettered))
+                best, scores, fits = np.full(len(lettered), len(self.languages)), np.zeros(len(lettered)), np.zeros(len(lettered))
                 if self.languages and lettered.any():
-                    found = self.posteriors(batch.column("text"))
-                    best = np.where(lettered, found.argmax(axis=1), best)
+                    found, per_byte = self.scores(batch.column("text"))
+                    likeliest = found.argmax(axis=1)
+                    best = np.where(lettered, likeliest, best)
                     scores = np.where(lettered, found.max(axis=1), 0)
-                yield batch.append_column("lang_pred", pa.array(names[best], pa.string())).append_column(
-                    "lang_score", pa.array(scores, pa.float64())
-                )
+                    fits = np.where(lettered, per_byte[np.arange(len(lettered)), likeliest], 0)
+                batch = batch.append_column("lang_pred", pa.array(names[best], pa.string()))
+                yield batch.append_column("lang_score", pa.array(scores, pa.float64())).append_column("lang_fit", pa.array(fits, pa.float64()))
 
-        documents = documents.drop("lang_pred", "lang_score")
-        added = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
+        documents = documents.drop("lang_pred", "lang_score", "lang_fit")
+        added = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType()), StructField("lang_fit", DoubleType())]
         return documents.mapInArrow(identify, StructType([*documents.schema, *added]))
 
 
+def _sample(documents: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` texts of each non-null ``lang``, taken by hash of the text."""
+    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    return known.withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows)
+
+
 def fit_languages(documents: DataFrame, vocabulary: str, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit piece probabilities by expectation maximisation on at most
     ``sample_rows`` whole texts of each non-null ``lang``, taken by hash of the text."""
@@ -156,9 +177,7 @@ def fit_languages(documents: DataFrame, vocabulary: str, sample_rows: int = SAMP
     keys = Fingerprints(data).of(ends - [len(p) for p in pieces], ends)
     ids = np.argsort(keys)
     keys = keys[ids]
-    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = known.withColumn("row", F.row_number().over(order)).where(F.col("row") <= sample_rows)
+    sample = _sample(documents, sample_rows)
     folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = sample.select("lang", F.explode(F.split(folded, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
     counts = words.groupBy("lang", "word").count().orderBy("lang", "word").toArrow()  # bounded by the sample
@@ -177,6 +196,25 @@ def fit_languages(documents: DataFrame, vocabulary: str, sample_rows: int = SAMP
     return LanguageModel(languages, keys, ids, chances)
 
 
+def keep_taught(documents: DataFrame, vocabulary: str, min_score: float) -> DataFrame:
+    """Documents in a language that the ones with a ``lang`` teach.
+
+    The likeliest of the known languages is nearly certain for any longer text, in
+    whatever language.  So a text must also be about as probable in it as texts of that
+    language that a model has not seen.  A language with no such text takes the lowest
+    limit of the others."""
+    held_back = F.coalesce(F.crc32("text") % 5 == 0, F.lit(False))
+    unseen = fit_languages(documents.where(~held_back), vocabulary).identify(_sample(documents.where(held_back), SAMPLE_ROWS))
+    lowest = unseen.where("lang_pred = lang").groupBy("lang").agg(F.percentile("lang_fit", F.lit(FIT_TAIL)).alias("fit")).collect()
+    limits = {r["lang"]: r["fit"] - FIT_MARGIN for r in lowest}
+    limit = F.lit(min(limits.values(), default=float("-inf")))
+    for name, value in limits.items():
+        limit = F.when(F.col("lang_pred") == name, value).otherwise(limit)
+    found = fit_languages(documents, vocabulary).identify(documents)
+    taught = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score) & (F.col("lang_fit") >= limit)
+    return found.where(taught).select(documents.columns)
+
+
 def run_language(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Predict the language of all documents; a quarter, by checksum of doc_id, is never learned from."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import backoff, language, near_duplicates, neighbours, packing, quality, quality_rules, repeated_text
 from ledgerline.llm import token_files
 from ledgerline.llm.byte_bpe import ByteBpe, StreamEncoder, encode_and_decode
@@ -260,6 +261,26 @@ def test_learned_models_on_held_out_rows(spark, data_root):
     assert np.mean([r["kept"] == bool(labels[r["doc_id"]]) for r in ruled]) > 0.9
 
 
+def test_only_taught_languages_are_kept(spark, data_root):
+    """German texts without a label and sentences in other languages go, the rest stays."""
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text RLIKE '[a-z]'")
+    label = F.when(F.col("lang") != "de", F.col("lang"))
+    taught = documents.select("doc_id", "text", label.alias("lang"), F.lit(1).alias("quality_score"))
+    sentences = [
+        "Wczoraj wieczorem poszliśmy do kina, ponieważ chcieliśmy zobaczyć nowy film o historii miasta.",
+        "Eilen illalla menimme elokuviin, koska halusimme nähdä uuden elokuvan kaupungin historiasta.",
+        "Вчера вечером мы пошли в кино, потому что хотели посмотреть новый фильм об истории города.",
+        "昨天晚上8点我们去看电影，因为我们想看关于城市历史的新电影。",
+    ]
+    others = spark.createDataFrame([(-1 - k, text, None, 1) for k, text in enumerate(sentences)], SCHEMA)
+    table = taught.unionByName(others.select(taught.columns))
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").select("doc_id").collect()}
+    rows = taught.select("doc_id", "lang").collect()
+    own, german = [r["doc_id"] in kept for r in rows if r["lang"]], [r["doc_id"] in kept for r in rows if not r["lang"]]
+    assert not any(k < 0 for k in kept)
+    assert np.mean(own) > 0.99 and np.mean(german) < 0.02, (np.mean(own), np.mean(german), len(german))
+
+
 def test_models_score_odd_and_empty_tables(spark, documents, empty):
     labels = spark.createDataFrame([(k, k % 2) for k in texts()], "doc_id long, quality int")
     for table, some in ((documents, labels), (empty, labels.limit(0))):
