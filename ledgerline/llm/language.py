@@ -162,15 +162,16 @@ class LanguageModel:
 
 
 def _sample(documents: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` texts of each non-null ``lang``, taken by hash of the text."""
-    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    return known.withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows)
+    """At most ``rows`` different texts of each non-null ``lang``, taken by hash of the text."""
+    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.xxhash64("text").alias("hash"), "text")
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = known.select("lang", "hash").distinct().withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows)
+    return known.join(F.broadcast(chosen.drop("row")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
 
 
 def fit_languages(documents: DataFrame, vocabulary: str, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit piece probabilities by expectation maximisation on at most
-    ``sample_rows`` whole texts of each non-null ``lang``, taken by hash of the text."""
+    ``sample_rows`` different whole texts of each non-null ``lang``, taken by hash of the text."""
     pieces = vocabulary_pieces(vocabulary)
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum([len(p) for p in pieces])

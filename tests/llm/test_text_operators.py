@@ -261,6 +261,13 @@ def test_learned_models_on_held_out_rows(spark, data_root):
     assert np.mean([r["kept"] == bool(labels[r["doc_id"]]) for r in ruled]) > 0.9
 
 
+def test_copies_count_once_in_the_language_sample(spark):
+    rows = [(k, " ".join(words(20, k)), "en", 1) for k in range(6)]
+    path = vocabulary_path(None, language.PIECE_VOCABULARY)
+    once, often = (language.fit_languages(spark.createDataFrame(rows * n, SCHEMA), path, sample_rows=3) for n in (1, 5))
+    assert np.allclose(once.chances, often.chances)
+
+
 def test_only_taught_languages_are_kept(spark, data_root):
     """German texts without a label and sentences in other languages go, the rest stays."""
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text RLIKE '[a-z]'")
