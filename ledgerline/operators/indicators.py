@@ -86,6 +86,13 @@ RECURSIVE = (
 )
 WINDOWED = tuple(name for name in ALL_INDICATORS if name not in RECURSIVE)
 
+# Running values that no indicator shows by itself: smoothed rises and falls of the
+# high and low (for ADX), smoothed gains and losses of the close (for RSI).
+INNER_SMOOTHERS = ("smoothed_rise", "smoothed_fall", "smoothed_gain", "smoothed_loss")
+#: What a later run needs of a symbol's last bar to go on from it.
+CARRIED = ("volume_obv", "volatility_atr", "trend_macd_signal", "trend_ema_fast", "trend_ema_slow", "trend_adx",
+           *INNER_SMOOTHERS)
+
 
 def _window_columns(key: str, p: IndicatorParams) -> dict[str, Column]:
     w = Window.partitionBy(key).orderBy("date")
@@ -175,7 +182,7 @@ def _recursive_indicators(high: np.ndarray, low: np.ndarray, close: np.ndarray,
     with np.errstate(divide="ignore", invalid="ignore"):
         rsi = np.where(losses == 0, 100.0, 100 * gains / (gains + losses))
 
-    adx = nan.copy()
+    adx, rise, fall = nan.copy(), nan.copy(), nan.copy()
     if n > 1:
         up = high[1:] - high[:-1]
         down = low[:-1] - low[1:]
@@ -189,6 +196,7 @@ def _recursive_indicators(high: np.ndarray, low: np.ndarray, close: np.ndarray,
         dx_values = dx[p.adx - 1:]
         if len(dx_values):
             adx[1 + p.adx - 1:] = _wilder(dx_values, p.adx)
+        rise[1:], fall[1:] = plus, minus
 
     return {
         "volatility_atr": _wilder(true_range, p.atr),
@@ -198,6 +206,46 @@ def _recursive_indicators(high: np.ndarray, low: np.ndarray, close: np.ndarray,
         "trend_ema_slow": np.where(t >= p.ema_slow, slow, nan),
         "trend_adx": adx,
         "momentum_rsi": np.where(t >= p.rsi, rsi, nan),
+        **dict(zip(INNER_SMOOTHERS, (rise, fall, gains, losses), strict=True)),
+    }
+
+
+def context_bars(p: IndicatorParams) -> int:
+    """Bars before a new one that its windows reach, and after which every smoother has a value."""
+    return max(p.vwap, p.mfi + 1, p.atr, p.bollinger, p.ema_slow + p.macd_signal, 2 * p.adx, p.rsi, p.stochastic,
+               p.roc + 1, p.ao_fast, p.ao_slow)
+
+
+def _continued_indicators(high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray,
+                          carried: dict, p: IndicatorParams) -> dict:
+    """Running indicators of the bars after the first one, which ``carried`` belongs to."""
+
+    def go_on(name: str, x: np.ndarray, alpha: float) -> np.ndarray:
+        return _ema(np.concatenate(([carried[name]], x)), alpha)[1:]
+
+    last_high, last_low, last_close = high[:-1], low[:-1], close[:-1]
+    high, low, close, volume = high[1:], low[1:], close[1:], volume[1:]
+    fast = go_on("trend_ema_fast", close, 2.0 / (p.ema_fast + 1))
+    slow = go_on("trend_ema_slow", close, 2.0 / (p.ema_slow + 1))
+    true_range = np.fmax(high - low, np.fmax(np.abs(high - last_close), np.abs(low - last_close)))
+    change, up, down = close - last_close, high - last_high, last_low - low
+    gains = go_on("smoothed_gain", np.maximum(change, 0.0), 1.0 / p.rsi)
+    losses = go_on("smoothed_loss", np.maximum(-change, 0.0), 1.0 / p.rsi)
+    rise = go_on("smoothed_rise", np.where((up > down) & (up > 0), up, 0.0), 1.0 / p.adx)
+    fall = go_on("smoothed_fall", np.where((down > up) & (down > 0), down, 0.0), 1.0 / p.adx)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        direction = np.where(rise + fall == 0, 0.0, 100 * np.abs(rise - fall) / (rise + fall))
+        rsi = np.where(losses == 0, 100.0, 100 * gains / (gains + losses))
+    return {
+        "volume_obv": carried["volume_obv"] + np.cumsum(np.where(close < last_close, -volume, volume)),
+        "volatility_atr": go_on("volatility_atr", true_range, 1.0 / p.atr),
+        "trend_macd": fast - slow,
+        "trend_macd_signal": go_on("trend_macd_signal", fast - slow, 2.0 / (p.macd_signal + 1)),
+        "trend_ema_fast": fast,
+        "trend_ema_slow": slow,
+        "trend_adx": go_on("trend_adx", direction, 1.0 / p.adx),
+        "momentum_rsi": rsi,
+        **dict(zip(INNER_SMOOTHERS, (rise, fall, gains, losses), strict=True)),
     }
 
 
@@ -243,6 +291,38 @@ def add_indicators(
     return out.select(*base, *[n for n in ALL_INDICATORS if n in chosen])
 
 
+def continue_indicators(bars: DataFrame, params: IndicatorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Indicators and inner smoothers of each symbol's new bars, without its whole history.
+
+    ``bars`` has symbol, date, high, low, close, volume, ``is_new`` and the
+    ``CARRIED`` values stored with earlier bars.  A symbol's new bars are its last
+    ones.  Before them stand the last ``context_bars`` earlier ones, from whose newest
+    the smoothers go on, or all earlier ones if there are fewer.
+    """
+    names = ("volume_obv", *RECURSIVE, *INNER_SMOOTHERS)
+    kept = ["symbol", "date", *[n for n in WINDOWED if n != "volume_obv"]]
+    schema = StructType(
+        [bars.schema["symbol"], bars.schema["date"], *[StructField(n, DoubleType(), True) for n in (*kept[2:], *names)]]
+    )
+    enough = context_bars(params)
+
+    def step(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("date", kind="stable")
+        first = int(np.argmax(group["is_new"].to_numpy(dtype=bool)))
+        series = [group[name].to_numpy(dtype="float64") for name in ("high", "low", "close", "volume")]
+        if first < enough:
+            values = {"volume_obv": group["running_obv"].to_numpy()} | _recursive_indicators(*series[:3], params)
+            values = {name: value[first:] for name, value in values.items()}
+        else:
+            carried = group.iloc[first - 1][list(CARRIED)].to_dict()
+            values = _continued_indicators(*[x[first - 1:] for x in series], carried, params)
+        return group.iloc[first:][kept].assign(**{name: values[name] for name in names})
+
+    windowed = _window_columns("symbol", params)
+    running = windowed.pop("volume_obv")
+    return bars.withColumns(windowed | {"running_obv": running}).groupBy("symbol").applyInPandas(step, schema)
+
+
 def select_indicators(bars: DataFrame, names: Iterable[str] = ALL_INDICATORS, key: str = "symbol",
                       params: IndicatorParams = DEFAULT_PARAMS) -> DataFrame:
     """Key, date and the chosen indicators under their family names."""

@@ -1,32 +1,42 @@
 """Keep the feature table current from bar fetches arriving as a stream.
 
-Every micro-batch of landed fetches is reduced to the newest row per symbol
-and day, merged with the stored best rows of the symbols' buckets (newest
-fetch wins, exactly as :func:`ledgerline.sources.bars.clean_daily_bars`
-chooses, which makes the merge order-independent), and the indicators of
-those buckets are recomputed over each symbol's whole merged history.  Late
-or revised bars therefore end up reflected as if every row had arrived at
-once, and splitting the input into batches never changes the result.
-
-Progress lives in the stream's checkpoint and the state in bucketed tables
-committed per batch (see :mod:`ledgerline.streaming.state`): best rows,
-features and the rolling 30-bar snapshot of every ticker.
+Two logs hold the state, each a Parquet folder that batches only append to: the
+newest fetched bar per symbol and day of every batch, and the indicators that the
+batch made new.  Of several rows of a day the bar of the newest fetch counts (as in
+:func:`ledgerline.sources.bars.clean_daily_bars`, so the order of batches doesn't
+matter) and the indicators of the newest batch.
+
+A batch compares its bars with those known before.  A symbol's indicators are written
+anew from its first changed day on; they go on from the smoother values stored with
+the day before, so neither its earlier history nor other symbols are computed again.
+Late or revised bars end up reflected as if every row had arrived at once.
+
+Progress lives in the stream's checkpoint.  A batch that is repeated after a failure
+appends the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.config import SNAPSHOT_BARS
 from ledgerline.functions.dates import utc_day
-from ledgerline.operators.indicators import BAR_COLUMNS, FEATURE_COLUMNS, compute_indicators
+from ledgerline.operators.indicators import (
+    ALL_INDICATORS,
+    BAR_COLUMNS,
+    CARRIED,
+    DEFAULT_PARAMS,
+    INNER_SMOOTHERS,
+    IndicatorParams,
+    context_bars,
+    continue_indicators,
+    rename_features,
+)
 from ledgerline.operators.screens import last_n_bars
-from ledgerline.streaming.state import BucketedState, bucket_of
-
-DEFAULT_BUCKETS = 64
+from ledgerline.sources.bars import REQUIRED_VALUES
 
 ORDER_FIELDS = ("fetched_at", "fetch_id", "bar_time")
 BEST_BARS = StructType(
@@ -37,15 +47,6 @@ BEST_BARS = StructType(
 )
 
 
-def _feature_schema() -> StructType:
-    probe = schemas.DAILY_BARS
-    fields = [StructField("ticker", probe["symbol"].dataType, True)] + [probe[n] for n in ("date", *BAR_COLUMNS)]
-    return StructType(fields + [StructField(n, schemas.PRICE_BARS["close"].dataType, True) for n in FEATURE_COLUMNS])
-
-
-FEATURES = _feature_schema()
-
-
 def best_rows(raw: DataFrame) -> DataFrame:
     """Newest complete row per symbol and day, keeping the ordering fields so
     later batches can be merged with it."""
@@ -66,49 +67,94 @@ def best_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+_BARS = StructType([*BEST_BARS, StructField("batch", LongType())])
+_INDICATORS = StructType(
+    [BEST_BARS["symbol"], BEST_BARS["date"]]
+    + [StructField(n, DoubleType()) for n in (*ALL_INDICATORS, *INNER_SMOOTHERS)]
+    + [StructField("batch", LongType())]
+)
+
+
+def _differs(bar: str, earlier: str) -> Column:
+    """Whether a day's bar has other prices or another volume than before, or had none."""
+    was, now = (F.struct(*[F.col(f"{x}.{c}") for c in REQUIRED_VALUES]) for x in (earlier, bar))
+    return F.col(earlier).isNull() | ~was.eqNullSafe(now)
+
+
 class FeatureStream:
     """State and batch logic of the streaming feature job."""
 
-    def __init__(self, spark: SparkSession, state_root: str, buckets: int = DEFAULT_BUCKETS):
-        self.state = BucketedState(spark, state_root, ("best", "features", "snapshot"), buckets)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, state_root: str, params: IndicatorParams = DEFAULT_PARAMS):
+        self.spark = spark
+        self.root = state_root.rstrip("/")
+        self.params = params
+        for name, schema in (("bars", _BARS), ("indicators", _INDICATORS)):
+            self._append(name, spark.createDataFrame([], schema))
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("batch").parquet(f"{self.root}/{name}")
+
+    def _days(self, before: int, symbols: DataFrame | None = None,
+              indicators: tuple[str, ...] = ALL_INDICATORS) -> DataFrame:
+        """Each symbol and day with its ``bar``, its ``earlier`` bar as known before a
+        batch, and its newest stored indicators."""
+        bars = self.spark.read.schema(_BARS).parquet(f"{self.root}/bars")
+        stored = self.spark.read.schema(_INDICATORS).parquet(f"{self.root}/indicators")
+        bar = F.struct(*ORDER_FIELDS, *BAR_COLUMNS)
+        both = bars.select("symbol", "date", bar.alias("bar"), F.when(F.col("batch") < before, bar).alias("earlier")).unionByName(
+            stored.select("symbol", "date", F.struct("batch", *indicators).alias("stored")), allowMissingColumns=True
+        )
+        if symbols is not None:
+            both = both.join(symbols, "symbol", "left_semi")
+        return both.groupBy("symbol", "date").agg(*[F.max(c).alias(c) for c in ("bar", "earlier", "stored")])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.state.manifest()["batch"]:
-            return
-        spark = batch.sparkSession
-        incoming = best_rows(batch).withColumn("bucket", bucket_of(F.col("symbol"), self.buckets))
-        incoming = incoming.checkpoint()
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            self.state.commit(batch_id, [])
-            return
-        stored = self.state.read("best", BEST_BARS, touched).withColumn("bucket", bucket_of(F.col("symbol"), self.buckets))
-        merged = best_rows_merge(stored.unionByName(incoming))
-        self.state.write("best", batch_id, merged)
-        best = spark.read.schema(BEST_BARS).parquet(self.state.folder("best", batch_id)).withColumn(
-            "bucket", bucket_of(F.col("symbol"), self.buckets)
-        )
-        bars = best.select("symbol", "date", *BAR_COLUMNS)
-        features = compute_indicators(bars).withColumn("bucket", bucket_of(F.col("ticker"), self.buckets))
-        self.state.write("features", batch_id, features)
-        snapshot = last_n_bars(bars, SNAPSHOT_BARS).withColumn("bucket", bucket_of(F.col("symbol"), self.buckets))
-        self.state.write("snapshot", batch_id, snapshot)
-        self.state.commit(batch_id, touched)
+        self._append("bars", best_rows(batch).withColumn("batch", F.lit(batch_id).cast("long")))
+        arrived = self.spark.read.schema(_BARS).parquet(f"{self.root}/bars").where(F.col("batch") == batch_id)
+        days = self._days(batch_id, arrived.select("symbol").distinct(), CARRIED)
+        of_symbol = Window.partitionBy("symbol")
+        since = F.min(F.when(_differs("bar", "earlier"), F.col("date"))).over(of_symbol)
+        days = days.withColumn("since", since).where(F.col("since").isNotNull())
+        days = days.withColumn("is_new", F.col("date") >= F.col("since"))
+        back = F.sum((~F.col("is_new")).cast("int")).over(of_symbol.orderBy(F.desc("date")))
+        needed = days.withColumn("back", back).where(F.col("is_new") | (F.col("back") <= context_bars(self.params)))
+        prices = [F.col(f"bar.{c}").alias(c) for c in ("high", "low", "close", "volume")]
+        changed = needed.select("symbol", "date", *prices, "is_new", *[F.col(f"stored.{c}").alias(c) for c in CARRIED])
+        self._append("indicators", continue_indicators(changed, self.params).withColumn("batch", F.lit(batch_id).cast("long")))
+
+    def last_batch(self) -> int:
+        """Number of the newest batch with any bar; -1 before the first."""
+        newest = self.spark.read.schema(_BARS).parquet(f"{self.root}/bars").agg(F.max("batch").alias("batch")).first()["batch"]
+        return -1 if newest is None else newest
 
     def features(self) -> DataFrame:
-        return self.state.read("features", FEATURES)
+        """The feature table, one row per ticker and date."""
+        return _feature_rows(self._days(0))
 
     def snapshot(self) -> DataFrame:
-        return self.state.read("snapshot", schemas.DAILY_BARS)
-
-
-def best_rows_merge(rows: DataFrame) -> DataFrame:
-    """Merge best rows from several sources: the newest fetch wins per day."""
-    ordered = F.struct(*[F.col(c) for c in (*ORDER_FIELDS, *BAR_COLUMNS)]).alias("bar")
-    return rows.groupBy("bucket", "symbol", "date").agg(F.max(ordered).alias("bar")).select(
-        "symbol", "date", *[F.col(f"bar.{c}").alias(c) for c in (*ORDER_FIELDS, *BAR_COLUMNS)], "bucket"
-    )
+        """The last 30 bars of every symbol."""
+        bars = self._days(0, indicators=()).select("symbol", "date", *[f"bar.{c}" for c in BAR_COLUMNS])
+        return last_n_bars(bars, SNAPSHOT_BARS)
+
+    def corrections(self, after_batch: int) -> DataFrame:
+        """Feature rows that later batches corrected: for each ticker all from its first
+        revised day on, with ``revised`` set on the revised days themselves.
+
+        A day is revised if its prices or volume have changed since ``after_batch``, or
+        if it has come to have a bar, and the ticker had a bar on it or later by then."""
+        of_symbol = Window.partitionBy("symbol")
+        latest = F.max(F.when(F.col("earlier").isNotNull(), F.col("date"))).over(of_symbol)
+        days = self._days(after_batch + 1).withColumn("latest", latest)
+        revised = F.coalesce((F.col("date") <= F.col("latest")) & _differs("bar", "earlier"), F.lit(False))
+        days = days.withColumn("revised", revised)
+        first = F.min(F.when(F.col("revised"), F.col("date"))).over(of_symbol)
+        return _feature_rows(days.withColumn("first", first).where(F.col("date") >= F.col("first")), "revised")
+
+
+def _feature_rows(days: DataFrame, *more: str) -> DataFrame:
+    bars = [F.col(f"bar.{c}").alias(c) for c in BAR_COLUMNS]
+    rows = days.select("symbol", "date", *bars, *[F.col(f"stored.{c}").alias(c) for c in ALL_INDICATORS], *more)
+    return rename_features(rows)
 
 
 def start_feature_stream(spark: SparkSession, source_dir: str, state_root: str, file_glob: str | None = None,
