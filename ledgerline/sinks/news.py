@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import MESSAGE_PARTITIONS
+from ledgerline.functions.hashing import message_partition
 from ledgerline.operators.news import encode_messages
 from ledgerline.sinks.tables import append_new_keys
 
@@ -22,18 +23,13 @@ def write_news_documents(articles: DataFrame, store: str, fmt: str = "json") ->
     return append_new_keys(docs, store, ["news_url"], fmt=fmt)
 
 
-def message_partition(key, partitions: int = MESSAGE_PARTITIONS):
-    """Topic partition of a message key: equal keys share a partition."""
-    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
-
-
 def publish_news_messages(articles: DataFrame, topic: str, fmt: str = "parquet",
                           partitions: int = MESSAGE_PARTITIONS, options: dict | None = None) -> int:
     """Publish one keyed message per article; returns how many.
 
     With ``fmt="kafka"`` the rows go to the Kafka topic named by ``topic``
-    (the broker partitions by key).  Otherwise a file folder stands in for
-    the topic: one subfolder per partition, chosen by hashing the key, each
+    (its producer partitions by key).  Otherwise a file folder stands in for
+    the topic: one subfolder per partition, chosen by the same hash of the key, each
     batch appended as new files.
     """
     messages = encode_messages(articles).select("key", "value")
