@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import MICROS_PER_DAY, MIN_AGE_DAYS, NO_FUNDAMENTALS_TEXT, epoch_micros
@@ -52,6 +52,33 @@ def top_n_universe(quotes: DataFrame, n: int) -> DataFrame:
     )
 
 
+def top_of_every_run(quotes: DataFrame, n: int) -> DataFrame:
+    """run_id and symbol of the first ``n`` distinct symbols of each run, chosen as in
+    :func:`top_n_universe`."""
+    place = F.struct("rank", "response_id", "position", "symbol")
+    best = quotes.groupBy("run_id", "symbol").agg(F.min(place).alias("place"))
+    order = Window.partitionBy("run_id").orderBy("place")
+    return best.withColumn("number", F.row_number().over(order)).where(F.col("number") <= n).select("run_id", "symbol")
+
+
+def unbroken_stretches(members: DataFrame, runs: DataFrame) -> DataFrame:
+    """ticker, entered_run and left_run of each stretch of consecutive runs with a ticker.
+
+    ``members`` holds one row per run_id and ticker; ``runs`` lists the run_id of all
+    runs, a small table.  ``left_run`` is the first run without the ticker, NULL if
+    the stretch reaches the last run."""
+    in_order = Window.orderBy("run_id")
+    numbered = runs.select(
+        "run_id", F.row_number().over(in_order).alias("number"), F.lead("run_id").over(in_order).alias("next_run")
+    )
+    # Within a stretch both numbers rise by one from run to run.
+    place = F.row_number().over(Window.partitionBy("ticker").orderBy("number"))
+    stretches = members.join(numbered, "run_id").withColumn("stretch", F.col("number") - place).groupBy("ticker", "stretch")
+    return stretches.agg(
+        F.min("run_id").alias("entered_run"), F.max(F.struct("number", "next_run")).alias("last")
+    ).select("ticker", "entered_run", F.col("last.next_run").alias("left_run"))
+
+
 def profiles_of_run(profiles: DataFrame, run_id) -> DataFrame:
     """Profile entries of one refresh run, one per symbol: the latest response
     (then the larger response id) wins."""

@@ -19,8 +19,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.config import DEFAULT_AS_OF, SNAPSHOT_BARS
-from ledgerline.operators.indicators import DEFAULT_PARAMS, IndicatorParams, compute_indicators
+from ledgerline.config import DEFAULT_AS_OF, MAX_MISSING_DAYS, MIN_HISTORY_BARS, RECENT_WINDOW_DAYS, SNAPSHOT_BARS
+from ledgerline.functions.dates import date_literal
+from ledgerline.operators.correlation import pair_correlations
+from ledgerline.operators.indicators import (
+    DEFAULT_PARAMS,
+    IndicatorParams,
+    compute_indicators,
+    rename_features,
+    select_indicators,
+)
 from ledgerline.operators.screens import (
     last_n_bars,
     latest_bar,
@@ -81,8 +89,34 @@ def funnel_counts(screened: Screened, features: DataFrame) -> DataFrame:
 
 
 def screening_funnel(universe: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
-    screened = screen_universe(universe, bars, as_of)
-    return funnel_counts(screened, compute_indicators(screened.sound))
+    """Tickers left after each stage, from one pass over the bars.
+
+    Every bar of a kept ticker becomes a feature row, so as many tickers are written
+    as pass the last screen."""
+    start = F.date_sub(date_literal(as_of), RECENT_WINDOW_DAYS - 1)
+    counts = bars_until(bars, as_of).groupBy(F.col("symbol").alias("ticker")).agg(
+        F.count("date").alias("n"), F.count(F.when(F.col("date") >= start, F.lit(1))).alias("recent")
+    )
+    mature = filter_mature_coins(universe, as_of).select("ticker", F.lit(True).alias("mature"))
+    stages = universe.select("ticker").distinct().join(mature.distinct(), "ticker", "left").join(counts, "ticker", "left")
+    history = F.col("mature") & (F.col("n") >= MIN_HISTORY_BARS)
+    sound = history & (F.lit(RECENT_WINDOW_DAYS) - F.col("recent") <= MAX_MISSING_DAYS)
+    passed = {"universe": F.lit(True), "age": F.col("mature"), "history": history, "gaps": sound, "written": sound}
+    totals = stages.agg(*[F.count_if(F.coalesce(flag, F.lit(False))).alias(stage) for stage, flag in passed.items()])
+    return totals.unpivot([], list(passed), "stage", "tickers")
+
+
+def screened_returns(universe: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
+    """ticker, date and daily_return of every kept ticker, without undefined and infinite returns."""
+    sound = screen_universe(universe, bars, as_of).sound
+    returns = rename_features(select_indicators(sound, ["others_dr"]))
+    return returns.where(F.col("daily_return").isNotNull() & (F.abs("daily_return") < float("inf")))
+
+
+def return_correlations(universe: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
+    """How closely each two kept tickers move together: the correlation of their daily returns."""
+    pairs = pair_correlations(screened_returns(universe, bars, as_of), "ticker", "date", "daily_return")
+    return pairs.withColumnsRenamed({"a": "ticker_a", "b": "ticker_b"})
 
 
 def backfill_job(spark: SparkSession, landing_root: str, universe_table: str | None, feature_table: str,
@@ -116,8 +150,9 @@ def backfill_job(spark: SparkSession, landing_root: str, universe_table: str | N
 
 
 def _inputs(spark: SparkSession, root: str):
+    """The universe, stored once since several steps use it, and the bars of its tickers."""
     landing = Landing(spark, root)
-    universe = refresh_universe(landing.screener_responses(), landing.profile_responses())
+    universe = refresh_universe(landing.screener_responses(), landing.profile_responses()).checkpoint()
     return universe, landing.daily_bars(universe)
 
 
@@ -131,6 +166,11 @@ def run_screening_funnel(spark: SparkSession, root: str) -> DataFrame:
     return screening_funnel(universe, bars, DEFAULT_AS_OF)
 
 
+def run_return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    universe, bars = _inputs(spark, root)
+    return return_correlations(universe, bars, DEFAULT_AS_OF)
+
+
 def run_filter_mature_coins(spark: SparkSession, root: str) -> DataFrame:
     universe, _ = _inputs(spark, root)
     return filter_mature_coins(universe, DEFAULT_AS_OF)

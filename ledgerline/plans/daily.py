@@ -19,6 +19,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import SNAPSHOT_BARS
+from ledgerline.functions.dates import date_literal
+from ledgerline.operators.compare import table_differences
 from ledgerline.operators.indicators import DEFAULT_PARAMS, IndicatorParams, compute_indicators
 from ledgerline.operators.screens import distinct_symbols, last_n_bars, latest_bar, semi_join_tracked_symbols, \
     snapshot_is_fresh
@@ -53,10 +55,21 @@ def rolled_snapshot(snapshot: DataFrame, bars: DataFrame, as_of: datetime, n: in
     return last_n_bars(tracked_bars(snapshot, bars, as_of), n)
 
 
+def differences_from_backfill(stored: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
+    """Where a feature table that was updated day by day differs from indicators
+    computed at once, over all clean bars of its tickers up to ``as_of``'s day."""
+    tracked = semi_join_tracked_symbols(scan_price_history(bars, as_of), stored.select("ticker").distinct(), "ticker")
+    at_once = compute_indicators(tracked)
+    return table_differences(stored.select(*at_once.columns), at_once, ["ticker", "date"])
+
+
 def daily_update_job(spark: SparkSession, landing_root: str, feature_table: str, snapshot_table: str,
-                     as_of: datetime, lookback: str = "max", latest_only: bool = False) -> dict:
+                     as_of: datetime, lookback: str = "max", latest_only: bool = False,
+                     with_day: bool = False) -> dict:
     """Freshness check first; when stale append unseen rows, then roll the
-    snapshot.  Returns the number of rows appended (None when skipped)."""
+    snapshot.  Returns the number of rows appended (None when skipped).  For a
+    table that records when each row was stored, ``with_day`` adds the day of
+    the run as ``written_on``."""
     snapshot = read_snapshot_csv(spark, snapshot_table)
     if snapshot_is_fresh(snapshot, as_of).first()["is_fresh"]:
         return {"skipped": True, "rows_appended": None}
@@ -65,6 +78,8 @@ def daily_update_job(spark: SparkSession, landing_root: str, feature_table: str,
     features = compute_indicators(tracked_bars(snapshot, bars, as_of, lookback))
     if latest_only:
         features = latest_bar(features, "ticker")
+    if with_day:
+        features = features.withColumn("written_on", date_literal(as_of))
     appended = append_new_keys(features, feature_table, ["ticker", "date"])
     # The new snapshot is computed from the old one: write it completely
     # before the manifest switches, which write_snapshot_csv guarantees.

@@ -14,6 +14,8 @@ from ledgerline.operators.universe import (
     project_universe_fields,
     rename_universe,
     top_n_universe,
+    top_of_every_run,
+    unbroken_stretches,
 )
 from ledgerline.plans.landing import Landing
 from ledgerline.sinks.tables import overwrite_table
@@ -43,6 +45,22 @@ def refresh_universe(screener_responses: DataFrame, profile_responses: DataFrame
     return rename_universe(join_quotes_profiles(top, filter_profile_sentinel(profiles)))
 
 
+def universe_history(screener_responses: DataFrame, profile_responses: DataFrame,
+                     n: int = DEFAULT_UNIVERSE_SIZE, screen_id: str = DEFAULT_SCREEN) -> DataFrame:
+    """When each ticker entered and left the universe, had it been refreshed after every run.
+
+    A run is a ``run_id`` with any quote of the screen; its universe comes from its own
+    quotes and profiles.  A ticker that leaves and returns has a row for each stay.
+    """
+    quotes = scan_screener_quotes(screener_responses, screen_id).where("run_id IS NOT NULL")
+    profiles = scan_asset_profiles(profile_responses).groupBy("run_id", "symbol").agg(
+        F.max(F.struct("fetched_at", "response_id", "startDate")).alias("p")
+    )
+    usable = filter_profile_sentinel(profiles.select("run_id", "symbol", "p.startDate")).select("run_id", "symbol")
+    members = top_of_every_run(quotes, n).join(usable, ["run_id", "symbol"]).withColumnRenamed("symbol", "ticker")
+    return unbroken_stretches(members, quotes.select("run_id").distinct())
+
+
 def refresh_universe_job(spark: SparkSession, landing_root: str, universe_table: str,
                          n: int = DEFAULT_UNIVERSE_SIZE) -> int:
     """Replace the stored universe table; returns the number of rows written."""
@@ -92,6 +110,11 @@ def run_refresh_universe(spark: SparkSession, root: str) -> DataFrame:
     return refresh_universe(landing.screener_responses(), landing.profile_responses())
 
 
+def run_universe_history(spark: SparkSession, root: str) -> DataFrame:
+    landing = Landing(spark, root)
+    return universe_history(landing.screener_responses(), landing.profile_responses())
+
+
 def run_parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
     from ledgerline.functions.dates import parse_timestamp
 
