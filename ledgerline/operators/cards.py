@@ -37,6 +37,8 @@ STATS_CLASS = "post-card-inline__stats"
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# Elements whose content follows the rules of XML.
+FOREIGN_ROOTS = frozenset(("svg", "math"))
 # Elements whose text is not part of the visible text of a card.
 HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style"))
 # Elements whose start ends a paragraph that is still open.
@@ -166,7 +168,12 @@ class _CardSplitter(HTMLParser):
     def _start(self, tag, attrs, self_closing):
         if tag in PARAGRAPH_ENDS and "p" in self.stack:
             self._close("p", self._offset())
-        attr_map = dict(attrs)
+        # Of a repeated attribute the first counts.  A slash closes a tag in drawings and formulas only.
+        attr_map = dict(reversed(attrs))
+        if self_closing and tag not in FOREIGN_ROOTS and FOREIGN_ROOTS.isdisjoint(self.stack):
+            self_closing = False
+            if tag in self.CDATA_CONTENT_ELEMENTS:
+                self.set_cdata_mode(tag)
         classes = set((attr_map.get("class") or "").split())
         if self_closing or tag in VOID_ELEMENTS:
             for card in self.open_cards:

@@ -32,11 +32,11 @@ def page_card_counts(pages: DataFrame, cards: DataFrame) -> DataFrame:
     counts = cards.groupBy("page_id").agg((F.max("position") + 1).alias("cards"))
     captures = pages.select("page_id", "crawl_id", "scroll").dropDuplicates(["page_id"])
     return captures.join(counts, "page_id", "left").select(
-        "page_id", "crawl_id", "scroll", F.coalesce(F.col("cards"), F.lit(0)).alias("cards")
+        "page_id", "crawl_id", "scroll", F.coalesce(F.col("cards"), F.lit(0)).cast("long").alias("cards")
     )
 
 
-def skip_seen_cards(pages: DataFrame, cards: DataFrame) -> DataFrame:
+def skip_seen_cards(pages: DataFrame, cards: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Drop cards an earlier capture of the same growing page already held.
 
     Within a crawl the captures are ordered by scroll; a capture keeps its
@@ -44,9 +44,13 @@ def skip_seen_cards(pages: DataFrame, cards: DataFrame) -> DataFrame:
     first one, and 0 after an error page).  Only the per-capture counts are
     windowed, so no crawl's cards are gathered in one task.  ``cards`` is
     read twice (counts and join): pass it persisted or checkpointed so pages
-    are parsed once.
+    are parsed once.  ``earlier`` has the counts of captures that were handled
+    before, as :func:`page_card_counts` gives them, for crawls that arrive in parts.
     """
     counts = page_card_counts(pages, cards)
+    if earlier is not None:
+        known = earlier.join(counts.select("crawl_id").distinct(), "crawl_id", "left_semi")
+        counts = counts.unionByName(known).groupBy("crawl_id", "scroll", "page_id").agg(F.max("cards").alias("cards"))
     w = Window.partitionBy("crawl_id").orderBy("scroll", "page_id")
     previous = counts.select("page_id", F.coalesce(F.lag("cards").over(w), F.lit(0)).alias("seen_before"))
     return cards.join(previous, "page_id", "inner").where(F.col("position") >= F.col("seen_before")).drop("seen_before")

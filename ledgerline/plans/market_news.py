@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_AS_OF
-from ledgerline.functions.dates import utc_day
 from ledgerline.plans.backfill import _inputs, screened_returns
 from ledgerline.plans.landing import Landing
 from ledgerline.plans.news import run_ingest_news
@@ -42,6 +41,6 @@ def market_news_daily(returns: DataFrame, documents: DataFrame) -> DataFrame:
 
 def run_market_news_daily(spark: SparkSession, root: str) -> DataFrame:
     universe, bars = _inputs(spark, root)
-    stored = Landing(spark, root).news_store().select("news_url", utc_day(F.col("publish_time")).alias("date"), "reach")
-    new = run_ingest_news(spark, root).select("news_url", F.col("publish_time").cast("date").alias("date"), "reach")
-    return market_news_daily(screened_returns(universe, bars, DEFAULT_AS_OF), stored.unionByName(new))
+    columns = ["news_url", F.col("publish_time").alias("date"), "reach"]
+    documents = Landing(spark, root).news_store().select(*columns).unionByName(run_ingest_news(spark, root).select(*columns))
+    return market_news_daily(screened_returns(universe, bars, DEFAULT_AS_OF), documents)

@@ -83,10 +83,15 @@ def ingest_news(pages: DataFrame, store: DataFrame, as_of: datetime, domain: str
     to the store's high-water mark; a stream passes the mark it started with."""
     if mark is None:
         mark = news_high_water_mark(store, as_of).scalar()
-    cards = filter_news_since_mark(
-        filter_cards_with_url(new_cards(pages, domain, tags, cap, reliable=reliable)), mark
-    )
-    chosen = skip_known_articles(cards, store, tags)
+    return articles_of_cards(new_cards(pages, domain, tags, cap, reliable=reliable), store, mark, domain, tags)
+
+
+def articles_of_cards(cards: DataFrame, store: DataFrame, mark, domain: str = DEFAULT_NEWS_DOMAIN,
+                      tags=NEWS_TAGS) -> DataFrame:
+    """The new articles among cards with extracted fields: with a URL, published since
+    the mark and not stored yet, one row per URL."""
+    recent = filter_news_since_mark(filter_cards_with_url(cards), mark)
+    chosen = skip_known_articles(recent, store, tags)
     return assign_news_id(add_news_provenance(chosen, domain)).select(*ARTICLE_FIELDS)
 
 

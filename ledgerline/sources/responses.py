@@ -61,16 +61,21 @@ def scan_asset_profiles(responses: DataFrame) -> DataFrame:
     both.  Empty bodies give no rows.
     """
     entries = F.map_entries(F.from_json("body", "map<string, string>"))
+    # As variants the values tell their types, except in a body that repeats a key within a profile.
+    typed = F.map_entries(F.from_json("body", "map<string, variant>"))
 
     def last(entry: Column, place: Column) -> Column:
         return ~F.exists(F.slice(entries, place + 2, F.size(entries)), lambda later: later["key"] == entry["key"])
 
-    entries = responses.select(
-        "response_id", "run_id", "fetched_at", F.explode(F.filter(entries, last)).alias("entry")
-    ).select("*", F.col("entry.key").alias("symbol"), F.col("entry.value").alias("text"))
+    def with_type(entry: Column, place: Column) -> Column:
+        kind = F.schema_of_variant(F.get(typed, place)["value"])
+        is_profile = F.coalesce(kind.startswith("OBJECT"), entry["value"].startswith("{"))
+        return F.when(last(entry, place), F.struct(entry["key"].alias("symbol"), entry["value"].alias("text"), is_profile.alias("is_profile")))
+
+    entries = responses.select("response_id", "run_id", "fetched_at", F.inline(F.array_compact(F.transform(entries, with_type))))
     # Objects keep their JSON text; a provider's error message is plain text.
     profile = F.from_json("text", "startDate string, description string")
-    is_text = ~F.col("text").startswith("{")
+    is_text = ~F.col("is_profile")
     return entries.select(
         "response_id",
         "symbol",

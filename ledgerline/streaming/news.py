@@ -1,9 +1,10 @@
 """Turn newly landed listing pages into stored articles and messages.
 
 Each micro-batch of captures runs the news ingestion over the batch: cards
-are split out, skipped when an earlier capture of the same crawl in the
-batch held them, capped, extracted and filtered by the mark the stream
-first started with, which is kept beside its store and outlasts restarts.  URLs already in the store (the initial store or documents
+are split out, skipped when an earlier capture of the same crawl held them,
+capped, extracted and filtered by the mark the stream
+first started with, which is kept beside its store and outlasts restarts.
+The card counts of all captures are kept there too, since a crawl may arrive in several batches.  URLs already in the store (the initial store or documents
 this stream added) are left out, so every URL is stored once, with the
 fields of its earliest capture in the batch that first held it.
 
@@ -18,15 +19,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.config import DEFAULT_NEWS_DOMAIN
-from ledgerline.operators.news import news_high_water_mark
-from ledgerline.plans.news import ingest_news, limit_page_batches, scan_news_store_table
+from ledgerline.operators.cards import extract_article_fields
+from ledgerline.operators.news import cap_cards_per_tag, news_high_water_mark, page_card_counts, skip_seen_cards
+from ledgerline.plans.news import articles_of_cards, limit_page_batches, parsed_cards, scan_news_store_table
 from ledgerline.sinks.news import publish_news_messages, write_news_documents
 from ledgerline.sinks.tables import add_commit, read_commit
+from ledgerline.sources.listing import pages_of_tags
 from ledgerline.sources.store import scan_news_store
 
+#: Number of cards on each capture.
+CARD_COUNTS = StructType([*(schemas.LISTING_PAGES[n] for n in ("crawl_id", "scroll", "page_id")), StructField("cards", LongType())])
+
 
 def first_mark(spark: SparkSession, store: DataFrame, as_of: datetime, folder: str) -> int:
     """The store's high-water mark in microseconds, taken once and kept in
@@ -47,6 +54,8 @@ class NewsStream:
         self.topic = topic
         self.as_of = as_of
         self.domain = domain
+        self.counts = f"{store}-card-counts"
+        spark.createDataFrame([], CARD_COUNTS).write.mode("append").parquet(self.counts)
         self.mark = first_mark(spark, initial_store, as_of, f"{store}-mark")
 
     def known(self, spark: SparkSession) -> DataFrame:
@@ -56,10 +65,15 @@ class NewsStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        articles = ingest_news(batch, self.known(spark), self.as_of, self.domain,
-                               mark=F.timestamp_micros(F.lit(self.mark)), reliable=True).checkpoint()
+        captures = pages_of_tags(batch)
+        cards = parsed_cards(captures, reliable=True)
+        earlier = spark.read.schema(CARD_COUNTS).parquet(self.counts)
+        fresh = extract_article_fields(cap_cards_per_tag(skip_seen_cards(captures, cards, earlier)), self.domain)
+        articles = articles_of_cards(fresh, self.known(spark), F.timestamp_micros(F.lit(self.mark)), self.domain).checkpoint()
         publish_news_messages(articles, self.topic)
         write_news_documents(articles, self.store)
+        # A repeated batch adds the same counts again, of which the greatest is taken.
+        page_card_counts(captures, cards).select(*CARD_COUNTS.fieldNames()).write.mode("append").parquet(self.counts)
 
     def added(self, spark: SparkSession) -> DataFrame:
         return scan_news_store_table(spark, self.store).select(*schemas.ARTICLE.fieldNames())

@@ -64,3 +64,14 @@ def test_fields_of_cards(spark):
     assert first.reach == 1234
     assert rows[1].news_url is None and rows[1].publish_time == dt.date(2024, 1, 5) and rows[1].reach is None
     assert rows[2].publish_time is None and rows[2].reach is None and rows[2].author_name is None
+
+
+def test_slash_closes_no_open_tag():
+    link = '<a class="post-card-inline__title-link" href="/x"/>Title</a>'
+    cards = split_cards(f'<article class="post-card-inline"/><svg><a/><path/></svg>{link}<br/><script/>var a = "<b>";</script></article>')
+    assert [(c["href"], c["title_text"]) for c in cards] == [("/x", "Title")]
+
+
+def test_first_of_a_repeated_attribute_counts():
+    card = '<article class="post-card-inline" class="other"><a class="post-card-inline__title-link" href="/first" href="/last">T</a></article>'
+    assert [c["href"] for c in split_cards(card)] == ["/first"]

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import json
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,12 @@ def test_capture_times_are_copied_in_any_time_zone(spark):
         assert explode_article_cards(pages).select(F.unix_micros("fetched_at")).first()[0] == 1699162200000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_profile_text_that_looks_like_an_object(spark):
+    # Bodies are made up for the test.
+    body = json.dumps({"A": "{not found}", "B": {"startDate": "2020-01-01"}, "C": '{"startDate": "no"}', "D": {}, "E": "busy"})
+    responses = spark.createDataFrame([(1, 1, None, body)], schemas.PROFILE_RESPONSES)
+    rows = {r["symbol"]: (r["startDate"], r["description"]) for r in scan_asset_profiles(responses).collect()}
+    text = '{"startDate": "no"}'
+    assert rows == {"A": ("{not found}",) * 2, "B": ("2020-01-01", None), "C": (text, text), "D": (None, None), "E": ("busy", "busy")}
