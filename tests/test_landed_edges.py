@@ -1,8 +1,8 @@
 """Landed inputs at their edges: repeated keys, limits of the screens, concurrent writers."""
 
+import json
 from datetime import date, datetime, timedelta, timezone
 
-import json
 import pytest
 from pyspark.sql import functions as F
 
