@@ -24,6 +24,8 @@ from ledgerline.llm.storage import stored
 from ledgerline.llm.text import Fingerprints, flat_text, mix, slices
 
 LENGTH = 100
+#: Bytes of text ranked at once; the arrays take up to 90 times as much memory.
+RANKED_BYTES = 1 << 20
 _ROWS = "doc_id long, start long, count int, anchor long, core long, hull long, core_again boolean, hull_again boolean"
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
@@ -68,7 +70,7 @@ def rank_groups(documents: DataFrame, length: int, width: int) -> DataFrame:
     """
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", RANKED_BYTES):
             data, offsets = flat_text(batch.column("text"))
             if "spans" in batch.schema.names:
                 spans = batch.column("spans")
