@@ -24,6 +24,8 @@ from ledgerline.llm.text import Words, flat_text, mix, slices
 #: 30 bands of 5: a pair at similarity 0.8 shares none with a chance below 1 in 100,000.
 BANDS, BAND_ROWS = 30, 5
 _FRACTION = np.uint64((1 << 40) - 1)
+#: Bytes of text sketched at once; the arrays take about 50 times as much memory.
+SKETCHED_BYTES = 1 << 20
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -62,7 +64,7 @@ def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     """Every document's set of shingle hashes: doc_id, shingles."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SKETCHED_BYTES):
             words = Words(*flat_text(batch.column("text")))
             ends = zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)
             sets = [shingle_hashes(words.hashes[start:end], shingle_words) for start, end in ends]
@@ -76,7 +78,7 @@ def sketch_documents(documents: DataFrame, shingle_words: int, bands: int = BAND
     seeds = mix(np.arange(1, bands + 1))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SKETCHED_BYTES):
             words = Words(*flat_text(batch.column("text")))
             sizes, keys, sums, mixed = [], [], [], []
             for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):

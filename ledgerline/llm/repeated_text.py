@@ -1,9 +1,8 @@
 """Removal of passages that repeat earlier text, byte for byte.
 
 A byte goes if a string of ``length`` bytes that covers it starts earlier in the
-corpus.  The search follows prefix doubling: positions are ranked by the string
-that starts there, and only ties are compared again over a longer string.  Three
-things keep it small.  Neighbouring strings are ranked together, as a group around an anchor
+corpus.  Positions are ranked by the string that starts there, and only ties are
+compared again over a longer string.  Three things keep the search small.  Neighbouring strings are ranked together, as a group around an anchor
 that their content alone determines, so equal strings meet in equal groups.
 A group leaves as soon as the string common to its members is unique, or as soon as all of them
 together are known to repeat.  What is left is split into smaller groups, whose common
