@@ -19,7 +19,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.config import DEFAULT_AS_OF, MAX_MISSING_DAYS, MIN_HISTORY_BARS, RECENT_WINDOW_DAYS, SNAPSHOT_BARS
+from ledgerline.config import DEFAULT_AS_OF, MAX_MISSING_DAYS, MIN_HISTORY_BARS, RECENT_WINDOW_DAYS, SNAPSHOT_BARS, \
+    shared_work_dir
 from ledgerline.functions.dates import date_literal
 from ledgerline.operators.correlation import pair_correlations
 from ledgerline.operators.indicators import (
@@ -152,7 +153,10 @@ def backfill_job(spark: SparkSession, landing_root: str, universe_table: str | N
 def _inputs(spark: SparkSession, root: str):
     """The universe, stored once since several steps use it, and the bars of its tickers."""
     landing = Landing(spark, root)
-    universe = refresh_universe(landing.screener_responses(), landing.profile_responses()).checkpoint()
+    universe = refresh_universe(landing.screener_responses(), landing.profile_responses())
+    rows = f"{shared_work_dir(spark, 'universe')}/rows"
+    universe.write.parquet(rows)
+    universe = spark.read.schema(universe.schema).parquet(rows)
     return universe, landing.daily_bars(universe)
 
 
