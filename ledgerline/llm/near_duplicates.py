@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ BANDS, BAND_ROWS = 30, 5
 _FRACTION = np.uint64((1 << 40) - 1)
 #: Bytes of text sketched at once; the arrays take about 50 times as much memory.
 SKETCHED_BYTES = 1 << 20
+#: So many common shingles at most come last in the order of all, chosen from so many sets.
+COMMON, COUNTED_SETS = 1 << 16, 4000
+#: Sets ordered at once.
+SETS_AT_ONCE = 500
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -117,32 +122,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct()
 
 
+def common_shingles(sets: DataFrame) -> np.ndarray:
+    """At most ``COMMON`` shingles that several sets hold, the most common one last.
+
+    They are counted in about ``COUNTED_SETS`` sets.  The choice only orders shingles, so that
+    fewer unlike sets meet; every order finds the same links."""
+    every = sets.count() // COUNTED_SETS + 1
+    keys = sets.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.explode("shingles").alias("key"))
+    rows = keys.groupBy("key").count().where("count > 1").orderBy(F.desc("count"), "key").limit(COMMON).collect()
+    return np.array([r["key"] for r in reversed(rows)], np.int64)
+
+
 def rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets by rare shingle that every pair of similar sets shares.
+    """Buckets by shingle that every pair of similar sets shares.
 
-    With shingles in one order for all sets, rarest first, the first one that two sets have in
-    common leaves room for the overlap they need only if it stands early in both.  Each
+    With shingles in one order for all sets, common ones last, the first one that two sets have
+    in common leaves room for the overlap they need only if it stands early in both.  Each
     set so enters the buckets of its first shingles, with its ``size`` and its ``reach``: the
     size of the largest set it can be similar to if that shingle is the first in common.
     """
-    sets = sets.select("doc_id", F.xxhash64("shingles").alias("set"), F.size("shingles").cast("long").alias("size"), "shingles")
-    members = sets.select("doc_id", "set", "size", F.explode("shingles").alias("key"))
-    counts = members.groupBy("key").agg(F.count("*").alias("holders"))
-    # A shingle that one set alone holds takes a place in the order, but needs no bucket.
-    ordered = (
-        members.join(counts, "key")
-        .groupBy("doc_id", "set", "size")
-        .agg(F.sort_array(F.collect_set(F.struct("holders", "key"))).alias("order"))
-        .select("doc_id", "size", F.posexplode("order").alias("place", "item"))
-    )
-    # |x & y| >= percent / (100 + percent) * (|x| + |y|), and at most size - place are left.
-    reach = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent + F.lit(1e-6)) - F.col("size")
-    return (
-        ordered.select("doc_id", "size", F.col("item.key").alias("key"), F.col("item.holders").alias("holders"), reach.alias("reach"))
-        .where((F.col("holders") > 1) & (100 * F.col("reach") >= percent * F.col("size")))
-        .groupBy("key", "doc_id")
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    )
+    common = common_shingles(sets)
+    by_key = np.argsort(common)
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, SETS_AT_ONCE):
+                some = batch.slice(row, SETS_AT_ONCE)
+                sizes = pc.list_value_length(some.column("shingles")).to_numpy(zero_copy_only=False).astype(np.int64)
+                keys = some.column("shingles").flatten().to_numpy(zero_copy_only=False)
+                rank = np.zeros(len(keys), np.int64)
+                if len(common):
+                    place = by_key[np.minimum(np.searchsorted(common, keys, sorter=by_key), len(common) - 1)]
+                    rank = np.where(common[place] == keys, place + 1, 0)
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                keys = keys[np.lexsort((keys, rank, rows))]
+                size, left = sizes[rows], np.cumsum(sizes)[rows] - np.arange(len(rows))
+                # |x & y| >= percent / (100 + percent) * (|x| + |y|), and at most ``left`` can be shared.
+                reach = left * (100 + percent) // percent - size
+                kept = np.flatnonzero(100 * reach >= percent * size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[kept]), some.column("doc_id").take(pa.array(rows[kept])), pa.array(size[kept]), pa.array(reach[kept])],
+                    names=["key", "doc_id", "size", "reach"],
+                )
+
+    return sets.select("doc_id", "shingles").mapInArrow(early, "key long, doc_id long, size long, reach long")
 
 
 def near_duplicate_links(documents: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -162,7 +185,9 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame, shingle_word
     shared = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = buckets.join(shared.select("key"), "key").select("key", "doc_id", F.lit(0).cast("long").alias("size"), F.lit(2**62).alias("reach"))
     buckets = stored(buckets, "buckets")
-    candidates = documents.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Stored, so that Spark knows its size and moves no texts if it is small.
+    ids = stored(buckets.select("doc_id").distinct(), "candidates")
+    candidates = documents.join(ids, "doc_id", "left_semi")
     sets = stored(shingle_sets(candidates, shingle_words), "candidate-sets")
     links = None
     components = spark.createDataFrame([], "node long, component long")
@@ -199,7 +224,9 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame, shingle_word
             left = buckets.select("doc_id").distinct()
             buckets = stored(rare_shingle_buckets(sets.join(left, "doc_id", "left_semi"), percent), "rare-shingles")
         else:
-            buckets = buckets.join(leaders.select("key", F.col("a").alias("doc_id")), ["key", "doc_id"], "left_anti").drop("component")
+            # All four columns, as rows that share a doc_id may have different sets.
+            members = ["key", "doc_id", "size", "reach"]
+            buckets = buckets.join(leaders.select("key", "a", "a_size", "a_reach").toDF(*members), members, "left_anti").drop("component")
         chosen *= 16
 
 
