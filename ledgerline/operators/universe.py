@@ -53,12 +53,13 @@ def top_n_universe(quotes: DataFrame, n: int) -> DataFrame:
 
 
 def top_of_every_run(quotes: DataFrame, n: int) -> DataFrame:
-    """run_id and symbol of the first ``n`` distinct symbols of each run, chosen as in
-    :func:`top_n_universe`."""
-    place = F.struct("rank", "response_id", "position", "symbol")
-    best = quotes.groupBy("run_id", "symbol").agg(F.min(place).alias("place"))
-    order = Window.partitionBy("run_id").orderBy("place")
-    return best.withColumn("number", F.row_number().over(order)).where(F.col("number") <= n).select("run_id", "symbol")
+    """run_id, symbol and marketCap of the first ``n`` distinct symbols of each run, chosen
+    as in :func:`top_n_universe`."""
+    quote = F.struct("rank", "response_id", "position", *QUOTE_FIELDS[1:])
+    best = quotes.groupBy("run_id", "symbol").agg(F.min(quote).alias("q"))
+    order = Window.partitionBy("run_id").orderBy("q.rank", "q.response_id", "q.position", "symbol")
+    first = best.withColumn("number", F.row_number().over(order)).where(F.col("number") <= n)
+    return first.select("run_id", "symbol", F.col("q.marketCap").alias("marketCap"))
 
 
 def unbroken_stretches(members: DataFrame, runs: DataFrame) -> DataFrame:

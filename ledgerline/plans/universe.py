@@ -45,6 +45,16 @@ def refresh_universe(screener_responses: DataFrame, profile_responses: DataFrame
     return rename_universe(join_quotes_profiles(top, filter_profile_sentinel(profiles)))
 
 
+def universe_of_every_run(quotes: DataFrame, profile_responses: DataFrame, n: int = DEFAULT_UNIVERSE_SIZE) -> DataFrame:
+    """run_id, ticker and market_cap of the universe that each run's refresh wrote."""
+    profiles = scan_asset_profiles(profile_responses).groupBy("run_id", "symbol").agg(
+        F.max(F.struct("fetched_at", "response_id", "startDate")).alias("p")
+    )
+    usable = filter_profile_sentinel(profiles.select("run_id", "symbol", "p.startDate")).select("run_id", "symbol")
+    members = top_of_every_run(quotes, n).join(usable, ["run_id", "symbol"])
+    return members.withColumnsRenamed({"symbol": "ticker", "marketCap": "market_cap"})
+
+
 def universe_history(screener_responses: DataFrame, profile_responses: DataFrame,
                      n: int = DEFAULT_UNIVERSE_SIZE, screen_id: str = DEFAULT_SCREEN) -> DataFrame:
     """When each ticker entered and left the universe, had it been refreshed after every run.
@@ -53,11 +63,7 @@ def universe_history(screener_responses: DataFrame, profile_responses: DataFrame
     quotes and profiles.  A ticker that leaves and returns has a row for each stay.
     """
     quotes = scan_screener_quotes(screener_responses, screen_id).where("run_id IS NOT NULL")
-    profiles = scan_asset_profiles(profile_responses).groupBy("run_id", "symbol").agg(
-        F.max(F.struct("fetched_at", "response_id", "startDate")).alias("p")
-    )
-    usable = filter_profile_sentinel(profiles.select("run_id", "symbol", "p.startDate")).select("run_id", "symbol")
-    members = top_of_every_run(quotes, n).join(usable, ["run_id", "symbol"]).withColumnRenamed("symbol", "ticker")
+    members = universe_of_every_run(quotes, profile_responses, n)
     return unbroken_stretches(members, quotes.select("run_id").distinct())
 
 
