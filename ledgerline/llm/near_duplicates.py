@@ -113,8 +113,13 @@ def sketch_documents(documents: DataFrame, shingle_words: int, bands: int = BAND
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
+    """The pairs whose full sets reach the similarity.
+
+    Pairs and the sets of their first members are stored: where they are few, Spark knows
+    it and sends them to the other sets, which then stay where they are."""
+    pairs = stored(pairs, "near-pairs")
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
+    first = stored(first.join(pairs.select("a"), "a", "left_semi"), "first-sets")
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     joined = pairs.join(second, "b").join(first, "a").withColumn("shared", shared)
@@ -181,9 +186,10 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame, shingle_word
     round, and rounds go on until no bucket joins two components.
     """
     spark = sketches.sparkSession
-    buckets = sketches.select("doc_id", F.explode("keys").alias("key"))
+    reach = F.floor(F.col("n_shingles") * 100 / percent + F.lit(1e-6))
+    buckets = sketches.select("doc_id", F.explode("keys").alias("key"), F.col("n_shingles").alias("size"), reach.alias("reach"))
     shared = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    buckets = buckets.join(shared.select("key"), "key").select("key", "doc_id", F.lit(0).cast("long").alias("size"), F.lit(2**62).alias("reach"))
+    buckets = buckets.join(shared.select("key"), "key").select("key", "doc_id", "size", "reach")
     buckets = stored(buckets, "buckets")
     # Stored, so that Spark knows its size and moves no texts if it is small.
     ids = stored(buckets.select("doc_id").distinct(), "candidates")
