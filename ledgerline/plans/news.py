@@ -44,7 +44,7 @@ from ledgerline.sinks.tables import read_table, table_parts
 from ledgerline.sources.listing import pages_of_tags, scan_listing_pages
 
 # Upper bound on the bytes of pages handed to one Python batch.
-PAGE_BATCH_BYTES = 64 * 1024 * 1024
+PAGE_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def limit_page_batches(spark: SparkSession, max_bytes: int = PAGE_BATCH_BYTES) -> None:

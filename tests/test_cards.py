@@ -5,7 +5,11 @@ The pages below are made up for the tests; the domain is a placeholder.
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from ledgerline.operators.cards import explode_article_cards, extract_article_fields, split_cards
+from ledgerline.plans.news import limit_page_batches
 
 DOMAIN = "https://news.example.com"
 
@@ -75,3 +79,11 @@ def test_slash_closes_no_open_tag():
 def test_first_of_a_repeated_attribute_counts():
     card = '<article class="post-card-inline" class="other"><a class="post-card-inline__title-link" href="/first" href="/last">T</a></article>'
     assert [c["href"] for c in split_cards(card)] == ["/first"]
+
+
+def test_parser_gets_few_pages_at_once(spark):
+    """Pages of 1 MB each, made up for the test."""
+    limit_page_batches(spark)
+    pages = spark.range(20, numPartitions=1).select("id", F.repeat(F.lit("x"), 1 << 20).alias("html"))
+    sizes = pages.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert max(r["size"] for r in sizes) <= 6 << 20
