@@ -13,19 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ledgerline.llm.text import Fingerprints, Words, flat_text, slices
+from ledgerline.llm.storage import stored
+from ledgerline.llm.text import Fingerprints, Words, flat_bytes, flat_text, slices
 from ledgerline.llm.tokens import vocabulary_path
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PIECE_BYTES = 6
 #: Longer words are scored in parts of this many bytes.
 WORD_BYTES = 48
-SAMPLE_ROWS = 400
+#: Texts are identified in runs of this many bytes.
+TEXT_BYTES = 2 << 20
 FIT_ROUNDS = 4
 UNDETERMINED = "und"
 #: A text fits a language if its log probability per byte is at most ``FIT_MARGIN`` below
@@ -79,17 +82,20 @@ class Lattice:
         return totals
 
     def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Expected number of uses of each piece, for words seen ``counts`` times."""
+        """Expected number of uses of each piece, for words seen ``counts`` times.  Both
+        arguments have a column for each model."""
         ahead = self.forward(chances)
         behind = np.zeros_like(ahead)
         behind[self.lengths, np.arange(len(self.starts))] = counts[self.order] / ahead[self.lengths, np.arange(len(self.starts))]
-        uses = np.zeros_like(chances)
+        used, amounts = [np.zeros(0, np.int64)], [np.zeros((0, chances.shape[1]))]
         for end in range(len(self.steps), 0, -1):
             for size, words, pieces in self.steps[end - 1][1]:
                 flow = chances[pieces] * behind[end, words]
-                np.add.at(uses, pieces, ahead[end - size, words] * flow)
+                used.append(pieces)
+                amounts.append(ahead[end - size, words] * flow)
                 behind[end - size, words] += flow
-        return uses
+        place, amount = np.concatenate(used), np.concatenate(amounts)
+        return np.stack([np.bincount(place, column, len(chances)) for column in amount.T], axis=1)
 
 
 def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +150,7 @@ class LanguageModel:
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = np.array([*self.languages, UNDETERMINED], object)
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", TEXT_BYTES):
                 lettered = np.array([any(map(str.isalpha, text or "")) for text in batch.column("text").to_pylist()], bool)
                 best, scores, fits = np.full(len(lettered), len(self.languages)), np.zeros(len(lettered)), np.zeros(len(lettered))
                 if self.languages and lettered.any():
@@ -161,40 +167,84 @@ class LanguageModel:
         return documents.mapInArrow(identify, StructType([*documents.schema, *added]))
 
 
-def _sample(documents: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` different texts of each non-null ``lang``, taken by hash of the text."""
+def _different_texts(documents: DataFrame, most: int | None = None) -> DataFrame:
+    """Every different text of each non-null ``lang`` once, or at most ``most`` of them by hash."""
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.xxhash64("text").alias("hash"), "text")
-    order = Window.partitionBy("lang").orderBy("hash")
-    chosen = known.select("lang", "hash").distinct().withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows)
-    return known.join(F.broadcast(chosen.drop("row")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    if most is not None:
+        order = Window.partitionBy("lang").orderBy("hash")
+        chosen = known.select("lang", "hash").distinct().withColumn("row", F.row_number().over(order)).where(F.col("row") <= most)
+        known = known.join(chosen.drop("row"), ["lang", "hash"])
+    return known.dropDuplicates(["lang", "hash"])
 
 
-def fit_languages(documents: DataFrame, vocabulary: str, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit piece probabilities by expectation maximisation on at most
-    ``sample_rows`` different whole texts of each non-null ``lang``, taken by hash of the text."""
+def _fit(texts: DataFrame, vocabulary: str, parts: list[Column]) -> list[LanguageModel]:
+    """A model for each of ``parts``, the conditions for the texts it learns from.
+
+    The words of all texts are counted once.  In each round of expectation maximisation
+    the tasks add up the expected uses of pieces over their part of the distinct words;
+    only those sums, a number for each piece and language, reach the driver."""
     pieces = vocabulary_pieces(vocabulary)
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum([len(p) for p in pieces])
     keys = Fingerprints(data).of(ends - [len(p) for p in pieces], ends)
     ids = np.argsort(keys)
     keys = keys[ids]
-    sample = _sample(documents, sample_rows)
-    folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = sample.select("lang", F.explode(F.split(folded, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    counts = words.groupBy("lang", "word").count().orderBy("lang", "word").toArrow()  # bounded by the sample
-    languages = sorted(set(counts["lang"].to_pylist()))
-    chances = np.zeros((len(pieces), len(languages)))
-    for k, language in enumerate(languages):
-        own = counts.filter(pa.array([x == language for x in counts["lang"].to_pylist()]))
-        text, starts, lengths, which, bounds = distinct_words(own["word"])
-        seen = np.bincount(which, np.repeat(own["count"].to_numpy(), np.diff(bounds)), len(starts))[:, None]
-        lattice = Lattice(text, starts, lengths, keys, ids)
-        guess = np.full((len(pieces), 1), 1 / len(pieces))
-        for _ in range(FIT_ROUNDS):
-            guess = lattice.expected(guess, seen) + 0.1
-            guess /= guess.sum()
-        chances[:, k] = guess[:, 0]
-    return LanguageModel(languages, keys, ids, chances)
+    names = [f"seen_{k}" for k in range(len(parts))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT_BYTES):
+            for language in pc.unique(batch.column("lang")).to_pylist():
+                own = batch.filter(pc.equal(batch.column("lang"), language))
+                data, starts, lengths, which, bounds = distinct_words(own.column("text"))
+                ends = np.cumsum(lengths)
+                text = data[np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())]
+                offsets = np.concatenate([[0], ends]).astype(np.int64)
+                words = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(text.tobytes())])
+                seen = [np.bincount(which[np.repeat(own.column(name).to_numpy(zero_copy_only=False), np.diff(bounds))], minlength=len(lengths)) for name in names]
+                columns = [pa.array([language] * len(lengths), pa.string()), words.cast(pa.binary()), *[pa.array(x, pa.int64()) for x in seen]]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", *names])
+
+    flagged = texts.select("lang", "text", *[part.alias(name) for name, part in zip(names, parts, strict=True)])
+    words = flagged.mapInArrow(count, ", ".join(["lang string", "word binary", *[f"{name} long" for name in names]]))
+    counts = words.groupBy("lang", "word").agg(*[F.sum(name).alias(name) for name in names])
+    counts = stored(counts.sortWithinPartitions("lang"), "language-words")
+    totals = counts.groupBy("lang").agg(*[F.sum(name).alias(name) for name in names]).orderBy("lang").collect()
+    languages = {row["lang"]: k for k, row in enumerate(totals)}
+    chances = np.full((len(languages), len(pieces), len(parts)), 1 / len(pieces))
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for language in pc.unique(batch.column("lang")).to_pylist():
+                own = batch.filter(pc.equal(batch.column("lang"), language))
+                data, offsets = flat_bytes(own.column("word"))
+                seen = np.stack([own.column(name).to_numpy() for name in names], axis=1)
+                lattice = Lattice(data, offsets[:-1], np.diff(offsets), keys, ids)
+                found = lattice.expected(chances[languages[language]], seen)
+                sums[language] = sums.get(language, 0) + found
+        for language, found in sums.items():
+            used = np.flatnonzero(found.any(axis=1))
+            columns = [pa.array([language] * len(used), pa.string()), pa.array(used), *[pa.array(x) for x in found[used].T]]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "piece", *names])
+
+    schema = ", ".join(["lang string", "piece long", *[f"{name} double" for name in names]])
+    for _ in range(FIT_ROUNDS if languages else 0):
+        found = counts.mapInArrow(uses, schema).groupBy("lang", "piece").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+        chances = np.full_like(chances, 0.1)
+        rows = np.array([languages[x] for x in found["lang"].to_pylist()], np.int64)
+        chances[rows, found["piece"].to_numpy()] += np.stack([found[name].to_numpy() for name in names], axis=1)
+        chances /= chances.sum(axis=1, keepdims=True)
+    models = []
+    for k, name in enumerate(names):
+        taught = [row["lang"] for row in totals if row[name]]
+        models.append(LanguageModel(taught, keys, ids, np.ascontiguousarray(chances[[languages[x] for x in taught], :, k].T)))
+    return models
+
+
+def fit_languages(documents: DataFrame, vocabulary: str, sample_rows: int | None = None) -> LanguageModel:
+    """Fit piece probabilities by expectation maximisation on all different texts with a
+    non-null ``lang``, or on at most ``sample_rows`` of each language, taken by hash of the text."""
+    return _fit(_different_texts(documents, sample_rows), vocabulary, [F.lit(True)])[0]
 
 
 def keep_taught(documents: DataFrame, vocabulary: str, min_score: float) -> DataFrame:
@@ -202,16 +252,19 @@ def keep_taught(documents: DataFrame, vocabulary: str, min_score: float) -> Data
 
     The likeliest of the known languages is nearly certain for any longer text, in
     whatever language.  So a text must also be about as probable in it as texts of that
-    language that a model has not seen.  A language with no such text takes the lowest
-    limit of the others."""
-    held_back = F.coalesce(F.crc32("text") % 5 == 0, F.lit(False))
-    unseen = fit_languages(documents.where(~held_back), vocabulary).identify(_sample(documents.where(held_back), SAMPLE_ROWS))
-    lowest = unseen.where("lang_pred = lang").groupBy("lang").agg(F.percentile("lang_fit", F.lit(FIT_TAIL)).alias("fit")).collect()
+    language that a model has not seen: a fifth of all labelled texts, by checksum.  A
+    language with no such text takes the lowest limit of the others."""
+    held_back = F.crc32("text") % 5 == 0
+    partial, whole = _fit(_different_texts(documents), vocabulary, [~held_back, F.lit(True)])
+    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").where(held_back)
+    unseen = partial.identify(known.select("lang", F.xxhash64("text").alias("hash"), "text")).where("lang_pred = lang")
+    fits = unseen.select("lang", "hash", F.round("lang_fit", 3).alias("fit")).distinct().groupBy("lang", "fit").count()
+    lowest = fits.groupBy("lang").agg(F.percentile("fit", F.lit(FIT_TAIL), F.col("count")).alias("fit")).collect()
     limits = {r["lang"]: r["fit"] - FIT_MARGIN for r in lowest}
     limit = F.lit(min(limits.values(), default=float("-inf")))
     for name, value in limits.items():
         limit = F.when(F.col("lang_pred") == name, value).otherwise(limit)
-    found = fit_languages(documents, vocabulary).identify(documents)
+    found = whole.identify(documents)
     taught = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score) & (F.col("lang_fit") >= limit)
     return found.where(taught).select(documents.columns)
 

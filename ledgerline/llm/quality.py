@@ -22,6 +22,8 @@ from ledgerline.llm.text import MARKS, Words, flat_text, mix, slices
 
 BUCKETS, DIMENSIONS, ENTRIES = 1 << 14, 32, 4
 SAMPLE_ROWS = 20_000
+#: Texts are read in runs of this many bytes.
+TEXT_BYTES = 1 << 20
 THRESHOLD = 0.3
 
 
@@ -45,7 +47,7 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
         total = np.zeros(BUCKETS * DIMENSIONS, np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             bucket, bounds = _buckets(batch.column("text"))
             left = np.ones(len(bucket), bool)
             left[bounds[1:][bounds[1:] > 0] - 1] = False  # a document's last word has no right neighbour
@@ -160,7 +162,7 @@ class QualityModel:
         that name is replaced; others and repeated rows stay as they are."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", TEXT_BYTES):
                 scores = self.network.probabilities(pooled(batch.column("text"), self.vectors))
                 yield batch.append_column("quality_score", pa.array(scores, pa.float64()))
 
@@ -177,7 +179,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             rows = pooled(batch.column("text"), vectors)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(rows), pa.list_(pa.float64())), batch.column("quality")],

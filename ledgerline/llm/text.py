@@ -42,7 +42,12 @@ def flat_text(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     (one more offset than rows).  Null rows are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    return flat_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets, as ``flat_text`` has them, of a text or binary column without nulls."""
+    column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -74,7 +79,7 @@ class Fingerprints:
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
         if len(Fingerprints._powers) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = max(n, 2 * len(Fingerprints._powers))
             for name, base in (("_powers", _BASE), ("_inverses", _INVERSE)):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1

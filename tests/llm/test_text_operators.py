@@ -268,6 +268,15 @@ def test_copies_count_once_in_the_language_sample(spark):
     assert np.allclose(once.chances, often.chances)
 
 
+def test_languages_are_learned_from_all_texts(spark):
+    """Each of many texts has a word of its own, so a model of fewer texts differs from that of all."""
+    rows = [(k, f"common {chr(97 + k % 26)}{chr(97 + k // 26)}", "en", 1) for k in range(500)]
+    path = vocabulary_path(None, language.PIECE_VOCABULARY)
+    table = spark.createDataFrame(rows, SCHEMA)
+    whole, every = language.fit_languages(table, path), language.fit_languages(table, path, sample_rows=500)
+    assert np.allclose(whole.chances, every.chances)
+
+
 def test_only_taught_languages_are_kept(spark, data_root):
     """German texts without a label and sentences in other languages go, the rest stays."""
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text RLIKE '[a-z]'")
