@@ -19,6 +19,7 @@ from typing import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -89,7 +90,9 @@ WINDOWED = tuple(name for name in ALL_INDICATORS if name not in RECURSIVE)
 # Running values that no indicator shows by itself: smoothed rises and falls of the
 # high and low (for ADX), smoothed gains and losses of the close (for RSI).
 INNER_SMOOTHERS = ("smoothed_rise", "smoothed_fall", "smoothed_gain", "smoothed_loss")
-#: What a later run needs of a symbol's last bar to go on from it.
+#: Inner smoothers are stored with one bar in so many.
+SMOOTHERS_EVERY = 32
+#: What a later run needs of an earlier bar of a symbol to go on from it.
 CARRIED = ("volume_obv", "volatility_atr", "trend_macd_signal", "trend_ema_fast", "trend_ema_slow", "trend_adx",
            *INNER_SMOOTHERS)
 
@@ -291,36 +294,50 @@ def add_indicators(
     return out.select(*base, *[n for n in ALL_INDICATORS if n in chosen])
 
 
+def earlier_bars(p: IndicatorParams = DEFAULT_PARAMS) -> int:
+    """How many bars before a symbol's new ones :func:`continue_indicators` needs."""
+    return context_bars(p) + SMOOTHERS_EVERY
+
+
 def continue_indicators(bars: DataFrame, params: IndicatorParams = DEFAULT_PARAMS) -> DataFrame:
     """Indicators and inner smoothers of each symbol's new bars, without its whole history.
 
-    ``bars`` has symbol, date, high, low, close, volume, ``is_new`` and the
-    ``CARRIED`` values stored with earlier bars.  A symbol's new bars are its last
-    ones.  Before them stand the last ``context_bars`` earlier ones, from whose newest
-    the smoothers go on, or all earlier ones if there are fewer.
+    ``bars`` has symbol, date, high, low, close, volume, ``is_new`` and the ``CARRIED``
+    values stored with some earlier bars; other columns pass through.  A symbol's new bars
+    are its last ones.  Before them stand the last ``earlier_bars`` earlier ones, from
+    one of which the smoothers go on, or all earlier ones if there are fewer.  The inner
+    smoothers are given for every ``SMOOTHERS_EVERY``-th new bar and the last one only.
     """
     names = ("volume_obv", *RECURSIVE, *INNER_SMOOTHERS)
-    kept = ["symbol", "date", *[n for n in WINDOWED if n != "volume_obv"]]
-    schema = StructType(
-        [bars.schema["symbol"], bars.schema["date"], *[StructField(n, DoubleType(), True) for n in (*kept[2:], *names)]]
-    )
-    enough = context_bars(params)
-
-    def step(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("date", kind="stable")
-        first = int(np.argmax(group["is_new"].to_numpy(dtype=bool)))
-        series = [group[name].to_numpy(dtype="float64") for name in ("high", "low", "close", "volume")]
+    windowed = _window_columns("symbol", params)
+    running = windowed.pop("volume_obv")
+    kept = [name for name in bars.columns if name not in ("is_new", *CARRIED)] + list(windowed)
+    added = [StructField(n, DoubleType(), True) for n in (*windowed, *names)]
+    schema = StructType([*[f for f in bars.schema if f.name in kept], *added])
+    enough = earlier_bars(params)
+
+    def step(group: pa.Table) -> pa.Table:
+        group = group.sort_by("date")
+        first = int(np.argmax(group["is_new"].to_numpy()))
+        series = [group[name].to_numpy().astype("float64") for name in ("high", "low", "close", "volume")]
         if first < enough:
             values = {"volume_obv": group["running_obv"].to_numpy()} | _recursive_indicators(*series[:3], params)
             values = {name: value[first:] for name, value in values.items()}
         else:
-            carried = group.iloc[first - 1][list(CARRIED)].to_dict()
-            values = _continued_indicators(*[x[first - 1:] for x in series], carried, params)
-        return group.iloc[first:][kept].assign(**{name: values[name] for name in names})
-
-    windowed = _window_columns("symbol", params)
-    running = windowed.pop("volume_obv")
-    return bars.withColumns(windowed | {"running_obv": running}).groupBy("symbol").applyInPandas(step, schema)
+            stored = {name: group[name].to_numpy().astype("float64") for name in CARRIED}
+            last = int(np.flatnonzero(~np.isnan(stored["smoothed_gain"][:first]))[-1])
+            carried = {name: value[last] for name, value in stored.items()}
+            values = _continued_indicators(*[x[last:] for x in series], carried, params)
+            values = {name: value[first - last - 1:] for name, value in values.items()}
+        shown = np.arange(len(series[0]) - first) % SMOOTHERS_EVERY == 0
+        shown[-1] = True
+        values |= {name: np.where(shown, values[name], np.nan) for name in INNER_SMOOTHERS}
+        result = group.slice(first).select(kept)
+        for name in names:
+            result = result.append_column(name, pa.array(values[name], pa.float64(), from_pandas=True))
+        return result
+
+    return bars.withColumns(windowed | {"running_obv": running}).groupBy("symbol").applyInArrow(step, schema)
 
 
 def select_indicators(bars: DataFrame, names: Iterable[str] = ALL_INDICATORS, key: str = "symbol",

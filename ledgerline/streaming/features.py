@@ -1,22 +1,27 @@
 """Keep the feature table current from bar fetches arriving as a stream.
 
-Two logs hold the state, each a Parquet folder that batches only append to: the
-newest fetched bar per symbol and day of every batch, and the indicators that the
-batch made new.  Of several rows of a day the bar of the newest fetch counts (as in
-:func:`ledgerline.sources.bars.clean_daily_bars`, so the order of batches doesn't
-matter) and the indicators of the newest batch.
-
-A batch compares its bars with those known before.  A symbol's indicators are written
-anew from its first changed day on; they go on from the smoother values stored with
-the day before, so neither its earlier history nor other symbols are computed again.
-Late or revised bars end up reflected as if every row had arrived at once.
-
-Progress lives in the stream's checkpoint.  A batch that is repeated after a failure
-appends the same rows again, which changes nothing.
+A batch compares its bars with those known before.  Of several rows of a day the bar of
+the newest fetch counts (as in :func:`ledgerline.sources.bars.clean_daily_bars`, so the
+order of batches doesn't matter).  A symbol's feature rows are written anew from its first
+changed day on; they go on from smoother values stored shortly before that day, so neither
+its earlier history nor other symbols are computed again.  Late or revised bars end up
+reflected as if every row had arrived at once.
+
+Three logs hold the state, each a folder of Parquet parts that batches only add to:
+
+* ``indicators``: the complete feature rows that a batch made new,
+* ``starts``: the day from which on a batch wrote a symbol anew.  A reader leaves out the
+  older rows from that day on, which takes no shuffle of the feature rows,
+* ``bars``: newer fetches of days whose prices and volume they left as they were.
+
+Progress lives in the stream's checkpoint.  A batch counts once its parts are named in a
+commit file, so one that is repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
@@ -31,48 +36,40 @@ from ledgerline.operators.indicators import (
     DEFAULT_PARAMS,
     INNER_SMOOTHERS,
     IndicatorParams,
-    context_bars,
     continue_indicators,
+    earlier_bars,
     rename_features,
 )
 from ledgerline.operators.screens import last_n_bars
+from ledgerline.sinks.tables import add_commit, read_commit
 from ledgerline.sources.bars import REQUIRED_VALUES
 
+#: What tells the newer of two fetched bars, the times in microseconds.
 ORDER_FIELDS = ("fetched_at", "fetch_id", "bar_time")
-BEST_BARS = StructType(
-    [StructField("symbol", schemas.PRICE_BARS["symbol"].dataType, True),
-     StructField("date", DateType(), True)]
-    + [StructField(n, schemas.PRICE_BARS[n if n != "bar_time" else "date"].dataType, True) for n in ORDER_FIELDS]
-    + [StructField(n, schemas.PRICE_BARS[n].dataType, True) for n in BAR_COLUMNS]
-)
-
-
-def best_rows(raw: DataFrame) -> DataFrame:
-    """Newest complete row per symbol and day, keeping the ordering fields so
-    later batches can be merged with it."""
-    complete = raw.where(
-        F.greatest(*[(F.col(c).isNull() | F.isnan(c)).cast("int") for c in ("open", "high", "low", "close", "volume")]) == 0
-    )
-    keyed = complete.select(
+_BAR_FIELDS = (*ORDER_FIELDS, *REQUIRED_VALUES, "adjclose")
+
+_KEY = [schemas.PRICE_BARS["symbol"], StructField("date", DateType())]
+_BATCH = StructField("batch", LongType())
+_BARS = [*[StructField(n, LongType()) for n in ORDER_FIELDS], *[StructField(n, DoubleType()) for n in _BAR_FIELDS[len(ORDER_FIELDS):]]]
+LOGS = {
+    "indicators": StructType([*_KEY, *_BARS, *[StructField(n, DoubleType()) for n in (*ALL_INDICATORS, *INNER_SMOOTHERS)], _BATCH]),
+    "starts": StructType([_KEY[0], StructField("since", DateType()), _BATCH]),
+    "bars": StructType([*_KEY, *_BARS, _BATCH]),
+}
+
+
+def complete_bars(raw: DataFrame) -> DataFrame:
+    """Symbol, day and ``bar`` of each landed row that has all prices and the volume.  Of a
+    day's bars the greatest is the one to trust."""
+    complete = raw.where(F.greatest(*[(F.col(c).isNull() | F.isnan(c)).cast("int") for c in REQUIRED_VALUES]) == 0)
+    return complete.select(
         "symbol",
         utc_day(F.col("date")).alias("date"),
         F.struct(
-            F.col("fetched_at"), F.col("fetch_id"), F.col("date").alias("bar_time"),
-            *[F.col(c) for c in ("open", "high", "low", "close", "volume")],
-            F.when(~F.isnan("adjclose"), F.col("adjclose")).alias("adjclose"),
+            F.unix_micros("fetched_at").alias("fetched_at"), "fetch_id", F.unix_micros("date").alias("bar_time"),
+            *REQUIRED_VALUES, F.when(~F.isnan("adjclose"), F.col("adjclose")).alias("adjclose"),
         ).alias("bar"),
     )
-    return keyed.groupBy("symbol", "date").agg(F.max("bar").alias("bar")).select(
-        "symbol", "date", *[F.col(f"bar.{c}").alias(c) for c in (*ORDER_FIELDS, *BAR_COLUMNS)]
-    )
-
-
-_BARS = StructType([*BEST_BARS, StructField("batch", LongType())])
-_INDICATORS = StructType(
-    [BEST_BARS["symbol"], BEST_BARS["date"]]
-    + [StructField(n, DoubleType()) for n in (*ALL_INDICATORS, *INNER_SMOOTHERS)]
-    + [StructField("batch", LongType())]
-)
 
 
 def _differs(bar: str, earlier: str) -> Column:
@@ -88,53 +85,90 @@ class FeatureStream:
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.params = params
-        for name, schema in (("bars", _BARS), ("indicators", _INDICATORS)):
-            self._append(name, spark.createDataFrame([], schema))
-
-    def _append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy("batch").parquet(f"{self.root}/{name}")
-
-    def _days(self, before: int, symbols: DataFrame | None = None,
-              indicators: tuple[str, ...] = ALL_INDICATORS) -> DataFrame:
-        """Each symbol and day with its ``bar``, its ``earlier`` bar as known before a
-        batch, and its newest stored indicators."""
-        bars = self.spark.read.schema(_BARS).parquet(f"{self.root}/bars")
-        stored = self.spark.read.schema(_INDICATORS).parquet(f"{self.root}/indicators")
-        bar = F.struct(*ORDER_FIELDS, *BAR_COLUMNS)
-        both = bars.select("symbol", "date", bar.alias("bar"), F.when(F.col("batch") < before, bar).alias("earlier")).unionByName(
-            stored.select("symbol", "date", F.struct("batch", *indicators).alias("stored")), allowMissingColumns=True
-        )
-        if symbols is not None:
-            both = both.join(symbols, "symbol", "left_semi")
-        return both.groupBy("symbol", "date").agg(*[F.max(c).alias(c) for c in ("bar", "earlier", "stored")])
+
+    def _parts(self) -> list[str]:
+        """Committed parts of all logs, oldest first, as ``<log>/batch=<number>/<part>``."""
+        return read_commit(self.spark, f"{self.root}/commits") or []
+
+    def _read(self, log: str, parts: list[str] | None = None) -> DataFrame:
+        paths = [f"{self.root}/{part}" for part in (self._parts() if parts is None else parts) if part.startswith(f"{log}/")]
+        if not paths:
+            return self.spark.createDataFrame([], LOGS[log])
+        return self.spark.read.schema(LOGS[log]).option("basePath", f"{self.root}/{log}").parquet(*paths)
+
+    def _write(self, log: str, rows: DataFrame, batch_id: int) -> str:
+        part = f"{log}/batch={batch_id}/{uuid.uuid4().hex}"
+        rows.write.option("compression", "zstd").parquet(f"{self.root}/{part}")
+        return part
+
+    def _rows(self, until: int | None = None) -> DataFrame:
+        """The feature rows that count, now or after batch ``until``: those that no later
+        batch has written anew."""
+        rows, starts = self._read("indicators"), self._read("starts")
+        if until is not None:
+            rows, starts = (log.where(F.col("batch") <= until) for log in (rows, starts))
+        later = Window.partitionBy("symbol").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+        replaced = starts.select("symbol", "batch", F.min("since").over(later).alias("replaced")).where("replaced IS NOT NULL")
+        return rows.join(replaced, ["symbol", "batch"], "left").where("replaced IS NULL OR date < replaced").drop("replaced")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._append("bars", best_rows(batch).withColumn("batch", F.lit(batch_id).cast("long")))
-        arrived = self.spark.read.schema(_BARS).parquet(f"{self.root}/bars").where(F.col("batch") == batch_id)
-        days = self._days(batch_id, arrived.select("symbol").distinct(), CARRIED)
+        if batch_id <= self.last_batch():
+            return
+        before = self._parts()
+        bar = F.struct(*_BAR_FIELDS)
+        none_carried = F.lit(None).cast(StructType([StructField(n, DoubleType()) for n in CARRIED])).alias("carried")
+        bars = complete_bars(batch).select("symbol", "date", "bar", F.when(F.lit(False), F.col("bar")).alias("earlier"), none_carried)
+        if before:
+            known = self._rows().select(
+                "symbol", "date", bar.alias("bar"), bar.alias("earlier"),
+                F.when(F.col("smoothed_gain").isNotNull(), F.struct(*CARRIED)).alias("carried"),
+            )
+            fetched_again = self._read("bars").select("symbol", "date", bar.alias("bar"), bar.alias("earlier"), none_carried)
+            # One row per symbol, so that only the history of these symbols is moved.
+            arrived = F.broadcast(batch.select("symbol").distinct())
+            bars = bars.unionByName(known.unionByName(fetched_again).join(arrived, "symbol", "left_semi"))
+        # All that follows goes by symbol, so the rows move once.
+        days = bars.repartition("symbol").groupBy("symbol", "date").agg(*[F.max(c).alias(c) for c in ("bar", "earlier", "carried")])
         of_symbol = Window.partitionBy("symbol")
         since = F.min(F.when(_differs("bar", "earlier"), F.col("date"))).over(of_symbol)
         days = days.withColumn("since", since).where(F.col("since").isNotNull())
         days = days.withColumn("is_new", F.col("date") >= F.col("since"))
         back = F.sum((~F.col("is_new")).cast("int")).over(of_symbol.orderBy(F.desc("date")))
-        needed = days.withColumn("back", back).where(F.col("is_new") | (F.col("back") <= context_bars(self.params)))
-        prices = [F.col(f"bar.{c}").alias(c) for c in ("high", "low", "close", "volume")]
-        changed = needed.select("symbol", "date", *prices, "is_new", *[F.col(f"stored.{c}").alias(c) for c in CARRIED])
-        self._append("indicators", continue_indicators(changed, self.params).withColumn("batch", F.lit(batch_id).cast("long")))
+        needed = days.withColumn("back", back).where(F.col("is_new") | (F.col("back") <= earlier_bars(self.params)))
+        changed = needed.select("symbol", "date", *[F.col(f"bar.{c}").alias(c) for c in _BAR_FIELDS], "is_new",
+                                *[F.col(f"carried.{c}").alias(c) for c in CARRIED])
+        parts = [self._write("indicators", continue_indicators(changed, self.params), batch_id)]
+        starts = self._read("indicators", parts).groupBy("symbol").agg(F.min("date").alias("since"))
+        parts.append(self._write("starts", starts, batch_id))
+        if before:
+            starts = self._read("starts", parts).select("symbol", "since")
+            unchanged = complete_bars(batch).join(starts, "symbol", "left").where("since IS NULL OR date < since")
+            newest = unchanged.groupBy("symbol", "date").agg(F.max("bar").alias("bar")).select("symbol", "date", "bar.*")
+            parts.append(self._write("bars", newest, batch_id))
+        add_commit(self.spark, f"{self.root}/commits", "\n".join(before + parts) + "\n")
 
     def last_batch(self) -> int:
-        """Number of the newest batch with any bar; -1 before the first."""
-        newest = self.spark.read.schema(_BARS).parquet(f"{self.root}/bars").agg(F.max("batch").alias("batch")).first()["batch"]
-        return -1 if newest is None else newest
+        """Number of the newest stored batch; -1 before the first."""
+        parts = self._parts()
+        return int(parts[-1].split("/")[1].removeprefix("batch=")) if parts else -1
+
+    def _with_newest_adjclose(self, rows: DataFrame) -> DataFrame:
+        """The rows with the adjusted close of a newer fetch that changed nothing else."""
+        if not any(part.startswith("bars/") for part in self._parts()):
+            return rows
+        newest = self._read("bars").groupBy("symbol", "date").agg(F.max(F.struct(*ORDER_FIELDS, "adjclose")).alias("again"))
+        order = (F.struct(*[F.col(f"{prefix}{c}") for c in ORDER_FIELDS]) for prefix in ("again.", ""))
+        is_newer = F.col("again").isNotNull() & (next(order) > next(order))
+        adjclose = F.when(is_newer, F.col("again.adjclose")).otherwise(F.col("adjclose"))
+        return rows.join(newest, ["symbol", "date"], "left").withColumn("adjclose", adjclose)
 
     def features(self) -> DataFrame:
         """The feature table, one row per ticker and date."""
-        return _feature_rows(self._days(0))
+        return _feature_rows(self._with_newest_adjclose(self._rows()))
 
     def snapshot(self) -> DataFrame:
         """The last 30 bars of every symbol."""
-        bars = self._days(0, indicators=()).select("symbol", "date", *[f"bar.{c}" for c in BAR_COLUMNS])
-        return last_n_bars(bars, SNAPSHOT_BARS)
+        return last_n_bars(self._with_newest_adjclose(self._rows()).select("symbol", "date", *BAR_COLUMNS), SNAPSHOT_BARS)
 
     def corrections(self, after_batch: int) -> DataFrame:
         """Feature rows that later batches corrected: for each ticker all from its first
@@ -142,19 +176,21 @@ class FeatureStream:
 
         A day is revised if its prices or volume have changed since ``after_batch``, or
         if it has come to have a bar, and the ticker had a bar on it or later by then."""
-        of_symbol = Window.partitionBy("symbol")
-        latest = F.max(F.when(F.col("earlier").isNotNull(), F.col("date"))).over(of_symbol)
-        days = self._days(after_batch + 1).withColumn("latest", latest)
+        starts = self._read("starts").where(F.col("batch") > after_batch).groupBy("symbol").agg(F.min("since").alias("since"))
+        known = self._rows(after_batch)
+        latest = known.groupBy("symbol").agg(F.max("date").alias("latest"))
+        earlier = known.join(starts, "symbol").where("date >= since").select("symbol", "date", F.struct(*REQUIRED_VALUES).alias("earlier"))
+        rows = self._rows().where(F.col("batch") > after_batch).withColumn("bar", F.struct(*REQUIRED_VALUES))
+        days = rows.join(earlier, ["symbol", "date"], "left").join(latest, "symbol", "left")
         revised = F.coalesce((F.col("date") <= F.col("latest")) & _differs("bar", "earlier"), F.lit(False))
         days = days.withColumn("revised", revised)
-        first = F.min(F.when(F.col("revised"), F.col("date"))).over(of_symbol)
-        return _feature_rows(days.withColumn("first", first).where(F.col("date") >= F.col("first")), "revised")
+        first = F.min(F.when(F.col("revised"), F.col("date"))).over(Window.partitionBy("symbol"))
+        corrected = days.withColumn("first", first).where(F.col("date") >= F.col("first"))
+        return _feature_rows(self._with_newest_adjclose(corrected), "revised")
 
 
 def _feature_rows(days: DataFrame, *more: str) -> DataFrame:
-    bars = [F.col(f"bar.{c}").alias(c) for c in BAR_COLUMNS]
-    rows = days.select("symbol", "date", *bars, *[F.col(f"stored.{c}").alias(c) for c in ALL_INDICATORS], *more)
-    return rename_features(rows)
+    return rename_features(days.select("symbol", "date", *BAR_COLUMNS, *ALL_INDICATORS, *more))
 
 
 def start_feature_stream(spark: SparkSession, source_dir: str, state_root: str, file_glob: str | None = None,

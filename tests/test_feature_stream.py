@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from ledgerline import schemas
 from ledgerline.config import UTC
 from ledgerline.operators.indicators import compute_indicators
 from ledgerline.sources.bars import clean_daily_bars
-from ledgerline.streaming.features import start_feature_stream
+from ledgerline.streaming.features import FeatureStream, start_feature_stream
 
 FIRST_DAY = dt.datetime(2023, 6, 1, tzinfo=UTC)
 
@@ -94,3 +95,32 @@ def test_snapshot_holds_the_last_bars(streamed):
     job, *_ = streamed
     counts = {r.symbol: (r["count"], r.last) for r in job.snapshot().groupBy("symbol").agg(F.count("*").alias("count"), F.max("date").alias("last")).collect()}
     assert counts["A"] == (30, (FIRST_DAY + dt.timedelta(days=121)).date()) and counts["SHORT"][0] == 21
+
+
+def test_reading_the_table_moves_no_feature_rows(spark, capsys):
+    job = FeatureStream(spark, tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir")))
+    job.process(spark.createDataFrame(fetch(1, "A", range(70)), schemas.PRICE_BARS), 0)
+    features = job.features()
+    assert features.count() == 70
+    capsys.readouterr()
+    features.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert {re.sub(r"#\d+L?", "", column) for columns in moved for column in columns.split(", ")} <= {"symbol", "batch", "since"}
+
+
+def test_few_rows_hold_inner_smoothers(spark, streamed):
+    job, *_ = streamed
+    stored = spark.read.parquet(f"{job.root}/indicators").where("symbol = 'NEW'")
+    assert stored.where("smoothed_gain IS NOT NULL").count() == 3 and stored.count() == 60
+
+
+def test_stale_fetch_after_an_unchanged_newer_one(spark):
+    """The newest fetch counts, also if it repeated the prices known before it."""
+    job = FeatureStream(spark, tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir")))
+    batches = [fetch(1, "A", range(90)), fetch(5, "A", range(90), {7: {"adjclose": 3.0}}), fetch(3, "A", [20], {20: {"close": 1.0}}),
+               fetch(6, "A", range(80, 92), {85: {"close": 6.5}})]
+    for number, rows in enumerate(batches):
+        job.process(spark.createDataFrame(rows, schemas.PRICE_BARS), number)
+    landed = spark.createDataFrame([row for rows in batches for row in rows], schemas.PRICE_BARS)
+    assert_close(job.features().collect(), compute_indicators(clean_daily_bars(landed)).collect())
+    assert [r.date for r in job.corrections(1).where("revised").collect()] == [(FIRST_DAY + dt.timedelta(days=85)).date()]
