@@ -31,6 +31,8 @@ SKETCHED_BYTES = 1 << 20
 COMMON, COUNTED_SETS = 1 << 16, 4000
 #: Sets ordered at once.
 SETS_AT_ONCE = 500
+#: Bits that tell the sets of unlike texts of up to about 2,000 words apart.
+PARITY_BITS = 1024
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -65,17 +67,27 @@ def _long_lists(groups: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(groups).astype(np.uint64).view(np.int64)))
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` bins, whether an odd number of elements falls into it, as 64-bit words.
+
+    Shared elements cancel out, so two sets differ in at least as many elements as bits."""
+    odd = np.bincount((mix(elements) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Every document's set of shingle hashes: doc_id, shingles."""
+    """Every document's set of shingle hashes: doc_id, shingles, and its ``parity`` bits."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SKETCHED_BYTES):
             words = Words(*flat_text(batch.column("text")))
             ends = zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)
             sets = [shingle_hashes(words.hashes[start:end], shingle_words) for start, end in ends]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _long_lists(sets)], names=["doc_id", "shingles"])
+            parity = _long_lists([parity_bits(found) for found in sets])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _long_lists(sets), parity], names=["doc_id", "shingles", "parity"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>")
+    schema = "doc_id long, shingles array<long>, parity array<long>"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, schema)
 
 
 def sketch_documents(documents: DataFrame, shingle_words: int, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
@@ -112,8 +124,23 @@ def sketch_documents(documents: DataFrame, shingle_words: int, bands: int = BAND
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and parity bits leave room for the similarity.
+
+    This rules out nearly all unlike pairs, and no similar one, before any full set is moved."""
+    brief = sets.select("doc_id", F.size("shingles").alias("size"), "parity")
+    joined = pairs.join(brief.toDF("b", "b_size", "b_parity"), "b").join(brief.toDF("a", "a_size", "a_parity"), "a")
+    apart = F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+    # |x ^ y| = |x| + |y| - 2 * |x & y|, and |x & y| >= percent / (100 + percent) * (|x| + |y|).
+    room = (100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    return joined.where(room).select("a", "b").distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
+    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = sets.join(members, "doc_id", "left_semi")
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
@@ -216,6 +243,8 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame, shingle_word
         leaders = stored(leaders, "leaders")
         similar = (F.col("component") != F.col("a_component")) & (F.col("size") <= F.col("a_reach")) & (F.col("a_size") <= F.col("reach"))
         pairs = buckets.join(leaders, "key").where(similar).select("a", F.col("doc_id").alias("b")).distinct()
+        # Stored, so that Spark knows their size and moves no sets if they are few.
+        pairs = stored(_possible(pairs, sets, percent), "near-pairs")
         found = stored(_confirmed(pairs, sets, percent), "near-links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)

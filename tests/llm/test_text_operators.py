@@ -160,6 +160,16 @@ def test_groups_of_loose_copies_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == component
 
 
+def test_unlike_pairs_are_ruled_out_before_full_sets_are_compared(spark):
+    base = words(300, 5, 10_000)
+    made = [base, [*base[:150], "changed", *base[151:]], [*base[:200], *words(100, 6, 10_000)], words(300, 7, 10_000), base[:2], base[1:3]]
+    documents = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(made)], "doc_id long, text string")
+    sets = near_duplicates.shingle_sets(documents, 4).cache()
+    pairs = sets.selectExpr("doc_id AS a").join(sets.selectExpr("doc_id AS b"), F.expr("a < b"))
+    found = near_duplicates._possible(pairs, sets, 80)
+    assert {tuple(r) for r in found.collect()} == {(0, 1)} == {tuple(r) for r in near_duplicates._confirmed(pairs, sets, 80).collect()}
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(1, 2), (2, 3), (3, 1), (5, 5), (None, 4)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
