@@ -29,6 +29,8 @@ PIECE_BYTES = 6
 WORD_BYTES = 48
 #: Texts are identified in runs of this many bytes.
 TEXT_BYTES = 2 << 20
+#: Distinct words scored at once, so that a worker holds the sums of few long words.
+WORDS_AT_ONCE = 4096
 FIT_ROUNDS = 4
 UNDETERMINED = "und"
 #: A text fits a language if its log probability per byte is at most ``FIT_MARGIN`` below
@@ -48,11 +50,10 @@ def vocabulary_pieces(path: str) -> list[bytes]:
 class Lattice:
     """Pieces at every place of some distinct words, aligned by word start."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, ids: np.ndarray):
-        """``keys`` are the pieces' sorted hashes and ``ids`` their numbers."""
+    def __init__(self, marks: Fingerprints, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, ids: np.ndarray):
+        """``marks`` are of the bytes that hold the words, ``keys`` the pieces' sorted hashes and ``ids`` their numbers."""
         self.order = np.argsort(-lengths, kind="stable")
         self.starts, self.lengths = starts[self.order], lengths[self.order]
-        marks = Fingerprints(data)
         #: For each end (in bytes): how many words reach it, and (size, words, pieces) of what ends there.
         self.steps: list[tuple[int, list[tuple[int, np.ndarray, np.ndarray]]]] = []
         for end in range(1, int(self.lengths[0]) + 1 if len(lengths) else 1):
@@ -116,6 +117,16 @@ def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return words.data, starts[first], lengths[first], which, bounds
 
 
+def word_totals(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, ids: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Log probability of each word in each language, ``WORDS_AT_ONCE`` words of similar length at once."""
+    totals, marks = np.empty((len(starts), chances.shape[1])), Fingerprints(data)
+    by_length = np.argsort(lengths, kind="stable")
+    for k in range(0, len(by_length), WORDS_AT_ONCE):
+        some = by_length[k : k + WORDS_AT_ONCE]
+        totals[some] = Lattice(marks, starts[some], lengths[some], keys, ids).log_totals(chances)
+    return totals
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -128,7 +139,7 @@ class LanguageModel:
         and log probability per byte of each text in each language.  The latter leaves
         out words with digits, which are alike in all languages, if there are others."""
         data, starts, lengths, which, bounds = distinct_words(column)
-        totals = Lattice(data, starts, lengths, self.keys, self.ids).log_totals(self.chances)
+        totals = word_totals(data, starts, lengths, self.keys, self.ids, self.chances)
         digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
         plain = digits[starts + lengths] == digits[starts]
 
@@ -219,7 +230,7 @@ def _fit(texts: DataFrame, vocabulary: str, parts: list[Column]) -> list[Languag
                 own = batch.filter(pc.equal(batch.column("lang"), language))
                 data, offsets = flat_bytes(own.column("word"))
                 seen = np.stack([own.column(name).to_numpy() for name in names], axis=1)
-                lattice = Lattice(data, offsets[:-1], np.diff(offsets), keys, ids)
+                lattice = Lattice(Fingerprints(data), offsets[:-1], np.diff(offsets), keys, ids)
                 found = lattice.expected(chances[languages[language]], seen)
                 sums[language] = sums.get(language, 0) + found
         for language, found in sums.items():

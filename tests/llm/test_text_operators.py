@@ -5,11 +5,13 @@ All texts are made up for the tests."""
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +21,7 @@ from ledgerline.llm import backoff, language, near_duplicates, neighbours, packi
 from ledgerline.llm import token_files
 from ledgerline.llm.byte_bpe import ByteBpe, StreamEncoder, encode_and_decode
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.text import Fingerprints
 from ledgerline.llm.tokens import WORD_VOCABULARY, vocabulary_path, word_encoder
 
 BYTE_PATH = vocabulary_path(None, "byte_bpe_50k.json")
@@ -278,6 +281,20 @@ def test_copies_count_once_in_the_language_sample(spark):
     assert np.allclose(once.chances, often.chances)
 
 
+def test_one_long_word_does_not_make_all_words_cost_as_much_memory():
+    pieces = [bytes([b]) for b in range(256)]
+    keys = Fingerprints(np.frombuffer(b"".join(pieces), np.uint8)).of(np.arange(256), np.arange(1, 257))
+    ids = np.argsort(keys)
+    model = language.LanguageModel(["a", "b"], keys[ids], ids, np.full((256, 2), 1 / 256))
+    text = " ".join([*(f"w{k}" for k in range(40_000)), "x" * language.WORD_BYTES])
+    tracemalloc.start()
+    _, per_byte = model.scores(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert per_byte == pytest.approx(np.full((1, 2), -np.log(256)))
+    assert peak < 50e6
+
+
 def test_languages_are_learned_from_all_texts(spark):
     """Each of many texts has a word of its own, so a model of fewer texts differs from that of all."""
     rows = [(k, f"common {chr(97 + k % 26)}{chr(97 + k // 26)}", "en", 1) for k in range(500)]
