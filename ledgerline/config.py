@@ -62,6 +62,17 @@ def shift_days(ts: datetime, days: int) -> datetime:
     return to_utc(ts) + timedelta(days=days)
 
 
+def limit_batch_bytes(spark: SparkSession, most: int) -> None:
+    """Cap the Arrow batches that carry rows to Python workers and back.
+
+    They hold up to 10,000 rows otherwise, and an executor and its workers keep
+    several copies of a batch."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    if current is None or int(str(current).rstrip("b")) > most:
+        spark.conf.set(key, str(most))
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the session's checkpoint dir.
 

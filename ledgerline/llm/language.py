@@ -27,8 +27,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 PIECE_BYTES = 6
 #: Longer words are scored in parts of this many bytes.
 WORD_BYTES = 48
-#: Texts are identified in runs of this many bytes.
-TEXT_BYTES = 2 << 20
+#: Texts are counted and identified in runs of this many bytes.
+TEXT_BYTES = 1 << 20
 #: Distinct words scored at once, so that a worker holds the sums of few long words.
 WORDS_AT_ONCE = 4096
 FIT_ROUNDS = 4
@@ -144,8 +144,12 @@ class LanguageModel:
         plain = digits[starts + lengths] == digits[starts]
 
         def per_text(values: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values[which], axis=0)])
-            return sums[bounds[1:]] - sums[bounds[:-1]]
+            # One column at a time, as a row for each place in the texts takes much memory.
+            sums, found = np.zeros(len(which) + 1), np.empty((len(bounds) - 1, values.shape[1]))
+            for k, column in enumerate(values.T):
+                np.cumsum(column[which], out=sums[1:])
+                found[:, k] = sums[bounds[1:]] - sums[bounds[:-1]]
+            return found
 
         sized = np.column_stack([totals, lengths])
         every, some = per_text(sized), per_text(sized * plain[:, None])

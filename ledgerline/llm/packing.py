@@ -68,6 +68,8 @@ def token_pieces(
             if with_ids:
                 columns["ids"] = pa.array(parts, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
+        # The worker lives on, and its next tasks need the memory.
+        encoder.clear()
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return documents.select("doc_id", "text").mapInArrow(cut, schema)

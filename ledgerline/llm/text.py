@@ -85,7 +85,11 @@ class Fingerprints:
                 steps[0] = 1
                 setattr(Fingerprints, name, np.cumprod(steps, dtype=np.uint64))
         self.sums = np.zeros(n, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * Fingerprints._powers[: n - 1], dtype=np.uint64, out=self.sums[1:])
+        # In place, as copies would take eight times the text each.
+        sums = self.sums[1:]
+        np.take(_BYTE_VALUES, data, out=sums, mode="clip")
+        sums *= Fingerprints._powers[: n - 1]
+        np.cumsum(sums, out=sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the bytes from each start up to each end."""

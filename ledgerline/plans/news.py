@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.config import CARDS_PER_CRAWL_CAP, DEFAULT_AS_OF, DEFAULT_NEWS_DOMAIN, NEWS_TAGS
+from ledgerline.config import CARDS_PER_CRAWL_CAP, DEFAULT_AS_OF, DEFAULT_NEWS_DOMAIN, NEWS_TAGS, limit_batch_bytes
 from ledgerline.operators.cards import explode_article_cards, extract_article_fields
 from ledgerline.operators.news import (
     ARTICLE_FIELDS,
@@ -50,10 +50,7 @@ PAGE_BATCH_BYTES = 4 * 1024 * 1024
 def limit_page_batches(spark: SparkSession, max_bytes: int = PAGE_BATCH_BYTES) -> None:
     """Cap the Arrow batches that carry pages to the parser, so a batch of
     large captures cannot exhaust a Python worker."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    current = spark.conf.get(key, None)
-    if current is None or int(str(current).rstrip("b")) > max_bytes:
-        spark.conf.set(key, str(max_bytes))
+    limit_batch_bytes(spark, max_bytes)
 
 
 def parsed_cards(captures: DataFrame, with_markup: bool = False, reliable: bool = False) -> DataFrame:

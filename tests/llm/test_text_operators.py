@@ -295,6 +295,30 @@ def test_one_long_word_does_not_make_all_words_cost_as_much_memory():
     assert peak < 50e6
 
 
+def test_many_languages_do_not_make_long_texts_cost_more_memory():
+    pieces = [bytes([b]) for b in range(256)]
+    keys = Fingerprints(np.frombuffer(b"".join(pieces), np.uint8)).of(np.arange(256), np.arange(1, 257))
+    ids = np.argsort(keys)
+    model = language.LanguageModel([f"l{k}" for k in range(30)], keys[ids], ids, np.full((256, 30), 1 / 256))
+    text = "ab cd " * 100_000
+    tracemalloc.start()
+    _, per_byte = model.scores(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert per_byte == pytest.approx(np.full((1, 30), -np.log(256)))
+    assert peak < 60e6
+
+
+def test_packing_leaves_no_words_in_workers(spark, documents):
+    packing.token_pieces(documents, WORD_PATH).collect()
+
+    def count(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(word_encoder(WORD_PATH))]})
+
+    assert {row["n"] for row in spark.range(8, numPartitions=8).mapInArrow(count, "n long").collect()} == {0}
+
+
 def test_languages_are_learned_from_all_texts(spark):
     """Each of many texts has a word of its own, so a model of fewer texts differs from that of all."""
     rows = [(k, f"common {chr(97 + k % 26)}{chr(97 + k // 26)}", "en", 1) for k in range(500)]
